@@ -60,9 +60,14 @@ def is_number(v: Column) -> Column:
 
 
 def strict_object(text: Column) -> tuple[Column, Column]:
-    """(variant, ok): ok is true when the text is exactly one strict JSON object."""
+    """(variant, ok): ok is true when the text is exactly one strict JSON object.
+
+    A text that parses and whose first non-blank character is '{' is an object;
+    that test avoids walking the parsed value.
+    """
     v = parse_variant(text)
-    ok = is_object(v) & single_json_value(text)
+    starts = F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+    ok = starts & v.isNotNull() & single_json_value(text)
     return v, ok
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ballotlens.functions import json as J
 from ballotlens.schemas import POSTS_COLUMNS
+from ballotlens.session import prepare
 
 NOT_JSON = "not_json"
 MISSING_FIELD = "missing_field"
@@ -28,6 +29,7 @@ def unique_messages(messages: DataFrame) -> DataFrame:
 
 
 def _with_checks(messages: DataFrame) -> DataFrame:
+    prepare(messages.sparkSession)
     v, is_obj = J.strict_object(F.col("payload"))
     pid = J.field(F.col("_v"), "id")
     sub = J.field(F.col("_v"), "subreddit")

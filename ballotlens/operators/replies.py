@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotlens.functions import json as J
+from ballotlens.session import prepare
 
 NO_REPLY = "no_reply"
 NO_OBJECT = "no_object"
@@ -30,6 +31,7 @@ def json_span(reply) -> F.Column:
 
 
 def _checked(replies: DataFrame) -> DataFrame:
+    prepare(replies.sparkSession)
     span = json_span(F.col("reply"))
     v, ok = J.strict_object(F.col("_span"))
     conf = J.field(F.col("_v"), CONFIDENCE)

@@ -14,7 +14,7 @@ from ballotlens.operators import filters, ingest
 from ballotlens.operators.classify import classify
 from ballotlens.operators.replies import observations, parse_replies, score_posts
 from ballotlens.operators.terms import with_tags
-from ballotlens.sources.tables import LITERAL_ROWS, bounded_rows, read_table
+from ballotlens.sources.tables import LITERAL_ROWS, bounded_rows, read_table, spread
 
 
 Span = tuple[str, str] | None
@@ -60,7 +60,8 @@ def labels(spark: SparkSession, root: str) -> list[str]:
 
 
 def scored(spark: SparkSession, root: str, span: Span = None) -> DataFrame:
-    replies = read_table(spark, root, "model_replies").select("call_id", "msg_id", "requested_at", "reply")
+    replies = spread(read_table(spark, root, "model_replies")
+                     .select("call_id", "msg_id", "requested_at", "reply"))
     return score_posts(tracked(spark, root, span), parse_replies(replies))
 
 

@@ -25,7 +25,7 @@ from ballotlens.sources.tables import read_table
 
 def write_posts(posts: DataFrame, path: str) -> None:
     """Store posts partitioned by the UTC date of their message time."""
-    (posts.withColumn("date", F.to_date("msg_time"))
+    (posts.withColumn("date", F.to_date("msg_time")).hint("rebalance", "date")
      .write.mode("append").partitionBy("date").parquet(path))
 
 

@@ -22,7 +22,7 @@ from ballotlens.plans import common
 from ballotlens.plans.posts import VALID_POSTS_CTE
 from ballotlens.session import work_dir
 from ballotlens.sources import points as P
-from ballotlens.sources.tables import read_table
+from ballotlens.sources.tables import read_table, spread
 
 DAY = 86_400
 MINUTE = 60
@@ -30,7 +30,8 @@ AS_OF = "2026-11-04 00:00:00"
 
 
 def _replies(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "model_replies").select("call_id", "msg_id", "requested_at", "reply")
+    return spread(read_table(spark, root, "model_replies")
+                  .select("call_id", "msg_id", "requested_at", "reply"))
 
 
 def parse_model_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -325,3 +326,22 @@ FROM expanded GROUP BY name, end_minute
 BACKFILL_ROLLING_SENTIMENT_SQL = "SELECT * FROM (" + STORE_ROLLING_MEANS_SQL + """
 ) WHERE date >= DATE '2026-11-01' AND date < DATE '2026-11-08'
 """
+
+DAILY_SENTIMENT_BY_LABEL_SQL = "WITH " + OBSERVATIONS_CTE + """,
+label_calls AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY scored_at DESC, call_id DESC) AS rn
+    FROM label_scores)
+  WHERE rn = 1
+),
+parties AS (
+  SELECT t.msg_id, coalesce(list_filter(c.labels, lambda l, i: c.scores[i] > 0.7)[1], 'N/A') AS party
+  FROM tracked t JOIN label_calls c USING (msg_id)
+  WHERE t.community IS DISTINCT FROM 'AskAnything'
+)
+SELECT CAST(o.event_time AS DATE) AS day, p.party, o.name AS metric,
+       avg(o.value) AS mean_value, count(*) AS n_obs
+FROM obs o JOIN parties p USING (msg_id)
+WHERE p.party <> 'N/A'
+GROUP BY CAST(o.event_time AS DATE), p.party, o.name
+"""

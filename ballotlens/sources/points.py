@@ -48,9 +48,11 @@ def write_points(points: DataFrame, path: str, mode: str = "append") -> None:
     """Store points partitioned by date.
 
     With ``mode="overwrite"`` only the date partitions present in ``points`` are
-    replaced (dynamic partition overwrite); other dates are untouched.
+    replaced (dynamic partition overwrite); other dates are untouched. The
+    rebalance hint lets adaptive execution gather each date into few files and
+    split a date that holds a burst of points across several tasks.
     """
-    (points.write.mode(mode)
+    (points.hint("rebalance", "date").write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 

@@ -31,6 +31,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before heavy per-row work.
+
+    A large table already scans as many splits and is returned unchanged. A
+    file stored as a few large row groups scans as a few tasks; those rows are
+    redistributed round-robin so that parsing runs on every core. The split
+    count comes from planning the scan, so no job runs here.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def bounded_rows(df: DataFrame, max_rows: int) -> list | None:
     """Collect ``df`` when it has at most ``max_rows`` rows, else return None.
 

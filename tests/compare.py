@@ -91,6 +91,45 @@ def diff(spark_rows, duck_rows, limit: int = 5):
     return only_a[:limit], only_b[:limit], sum((a - b).values()), sum((b - a).values())
 
 
+def _normalised(con, relation: str, cols: list[str]) -> str:
+    """Select list that makes two relations comparable: rounded doubles, epoch times, sorted maps."""
+    types = {r[0]: r[1].upper() for r in con.execute(f"DESCRIBE {relation}").fetchall()}
+    parts = []
+    for c in cols:
+        t = types[c]
+        q = f'"{c}"'
+        if t in ("DOUBLE", "FLOAT", "REAL") or t.startswith("DECIMAL"):
+            parts.append(f"round(CAST({q} AS DOUBLE), 9) AS {q}")
+        elif t.startswith("TIMESTAMP"):
+            parts.append(f"epoch_us({q}) AS {q}")
+        elif t.startswith("MAP"):
+            parts.append(f"list_sort(list_transform(map_entries({q}), lambda e: "
+                         f"struct_pack(k := e.key, v := round(CAST(e.value AS DOUBLE), 9)))) AS {q}")
+        elif t.endswith("[]") and ("DOUBLE" in t):
+            parts.append(f"list_transform({q}, lambda x: round(x, 9)) AS {q}")
+        else:
+            parts.append(q)
+    return ", ".join(parts)
+
+
+def assert_same_in_duckdb(df, con, sql: str, scratch: str) -> int:
+    """Compare as multisets inside DuckDB, after Spark writes its rows to Parquet."""
+    import uuid
+    cols = df.columns
+    path = os.path.join(scratch, f"result-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").parquet(path)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW spark_rows AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    con.execute(f"CREATE OR REPLACE TEMP VIEW sql_rows AS {sql}")
+    a = _normalised(con, "spark_rows", cols)
+    b = _normalised(con, "sql_rows", cols)
+    only_s = con.execute(f"SELECT {a} FROM spark_rows EXCEPT ALL SELECT {b} FROM sql_rows").fetchall()
+    only_d = con.execute(f"SELECT {b} FROM sql_rows EXCEPT ALL SELECT {a} FROM spark_rows").fetchall()
+    n = con.execute("SELECT count(*) FROM spark_rows").fetchone()[0]
+    assert not only_s and not only_d, (f"{len(only_s)} rows only in Spark, {len(only_d)} only in SQL "
+                                       f"(of {n}):\nspark {only_s[:5]}\nsql {only_d[:5]}")
+    return n
+
+
 def assert_same(df, con, sql: str, ordered: bool = False):
     cols = df.columns
     s = rows_of_spark(df)
