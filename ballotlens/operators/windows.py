@@ -123,54 +123,61 @@ def _block_running(p: DataFrame, keys: list[str], n: int, with_sum: bool) -> Dat
     )
 
 
-def sliding_mean(df: DataFrame, keys: list[str], time_col: str, value_col: str,
-                 size_s: int = 86_400, step_s: int = 60, ends=None) -> DataFrame:
-    """Unweighted mean and count of ``value_col`` per key and sliding window.
+def windows_from_panes(p: DataFrame, keys: list[str], size_s: int, step_s: int, ends=None) -> DataFrame:
+    """Sliding-window totals from pane totals (``_p``, ``_c`` and optionally ``_s``).
 
-    Output: keys, ``window_start``, ``window_end``, ``mean``, ``n_obs``.
-    ``ends=(lo, hi)`` restricts the output to windows with ``lo < end <= hi`` and
-    prunes input rows that cannot reach them before any aggregation.
+    Output: keys, ``window_start``, ``window_end``, ``_c`` and, with sums, ``_s``.
+    The pane table may hold several rows per key and pane (for example one per
+    micro-batch); they simply add up.
     """
     n = _check(size_s, step_s)
-    src = _prefilter(df, time_col, size_s, ends)
-    p = panes(src, keys, time_col, step_s, value_col)
+    with_sum = "_s" in p.columns
+    sums = ["_s"] if with_sum else []
     if n <= EXPLODE_LIMIT:
-        w = (p.select(*keys, "_s", "_c",
+        w = (p.select(*keys, *sums, "_c",
                       F.explode(F.sequence(F.col("_p") + 1, F.col("_p") + n)).alias("_e"))
-             .groupBy(*keys, "_e").agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c")))
+             .groupBy(*keys, "_e").agg(*[F.sum(c).alias(c) for c in sums + ["_c"]]))
     else:
-        w = _block_running(p, keys, n, with_sum=True)
+        w = _block_running(p, keys, n, with_sum=with_sum)
     out = w.select(
         *keys,
         (_index_time(F.col("_e"), step_s)
          - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(size_s))).alias("window_start"),
         _index_time(F.col("_e"), step_s).alias("window_end"),
-        (F.col("_s").cast("double") / F.col("_c")).alias("mean"),
-        F.col("_c").cast("long").alias("n_obs"),
+        *sums, "_c",
     )
     return _postfilter(out, ends)
 
 
+def sliding_mean(df: DataFrame, keys: list[str], time_col: str, value_col: str,
+                 size_s: int = 86_400, step_s: int = 60, ends=None) -> DataFrame:
+    """Unweighted mean and count of ``value_col`` per key and sliding window.
+
+    Output: keys, ``window_start``, ``window_end``, ``mean``, ``n_obs``.
+    ``ends=(lo, hi)`` restricts the output to windows with ``lo < end <= hi`` and
+    prunes input rows that cannot reach them before any aggregation.
+    """
+    _check(size_s, step_s)
+    src = _prefilter(df, time_col, size_s, ends)
+    p = panes(src, keys, time_col, step_s, value_col)
+    return means_of(windows_from_panes(p, keys, size_s, step_s, ends), keys)
+
+
+def means_of(w: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean and count columns from window totals."""
+    return w.select(*keys, "window_start", "window_end",
+                    (F.col("_s").cast("double") / F.col("_c")).alias("mean"),
+                    F.col("_c").cast("long").alias("n_obs"))
+
+
 def sliding_count(df: DataFrame, keys: list[str], time_col: str,
                   size_s: int = 3_600, step_s: int = 300, ends=None) -> DataFrame:
     """Row count per key and sliding window.
 
     Output: keys, ``window_start``, ``window_end``, ``count``.
     """
-    n = _check(size_s, step_s)
+    _check(size_s, step_s)
     src = _prefilter(df, time_col, size_s, ends)
     p = panes(src, keys, time_col, step_s)
-    if n <= EXPLODE_LIMIT:
-        w = (p.select(*keys, "_c",
-                      F.explode(F.sequence(F.col("_p") + 1, F.col("_p") + n)).alias("_e"))
-             .groupBy(*keys, "_e").agg(F.sum("_c").alias("_c")))
-    else:
-        w = _block_running(p, keys, n, with_sum=False)
-    out = w.select(
-        *keys,
-        (_index_time(F.col("_e"), step_s)
-         - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(size_s))).alias("window_start"),
-        _index_time(F.col("_e"), step_s).alias("window_end"),
-        F.col("_c").cast("long").alias("count"),
-    )
-    return _postfilter(out, ends)
+    w = windows_from_panes(p, keys, size_s, step_s, ends)
+    return w.select(*keys, "window_start", "window_end", F.col("_c").cast("long").alias("count"))
