@@ -16,7 +16,7 @@ Two stand-ins run where no model output is stored:
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -106,7 +106,7 @@ def zero_shot_scores(model_factory: Callable[[], Callable[[list[str], list[str]]
                              T.StructField("scores", T.ArrayType(T.DoubleType()))])
 
     @F.pandas_udf(out_type)
-    def _score(batches):
+    def _score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = model_factory()
         for texts in batches:
             results = model(texts.fillna("").tolist(), labels)

@@ -1,0 +1,74 @@
+"""Approximate top terms in bounded memory: mergeable frequent-item summaries.
+
+Each task reads its terms in Arrow batches and keeps, per party, a Misra-Gries
+summary of at most ``k`` counters: after adding a batch's counts, the
+``(k+1)``-th largest counter is subtracted from all and non-positive counters
+are dropped. Task summaries (at most ``k`` rows per party each) are summed per
+word and reduced the same way, first within groups of tasks and then once per
+party; the final reduction keeps at most ``k + 1`` rows per party through a
+group limit before its window.
+
+Every estimate is a lower bound within ``N / (k + 1)`` of the exact count, where
+``N`` is the party's number of terms. With ``k = 2,000`` that is under
+``0.0005 N``, so any word whose count exceeds the 20th largest by more than
+``0.001 N`` ranks among the 20 largest estimates.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+COUNTERS = 2_000
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction of one party's counters to at most ``k``."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def local_summaries(terms: DataFrame, k: int = COUNTERS) -> DataFrame:
+    """Per task and party, at most ``k`` (word, count) counters."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state: dict[str, pd.Series] = {}
+        for pdf in batches:
+            for party, grp in pdf.groupby("party", dropna=False):
+                add = grp["word"].value_counts()
+                cur = state.get(party)
+                merged = add if cur is None else cur.add(add, fill_value=0)
+                state[party] = _reduce(merged, k)
+        for party, counts in state.items():
+            if len(counts):
+                yield pd.DataFrame({"party": party, "word": counts.index.astype(str),
+                                    "n": counts.values.astype("int64")})
+
+    return terms.select("party", "word").mapInPandas(run, "party string, word string, n long")
+
+
+def _merge(summaries: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Sum counters per key and word, then subtract each key's (k+1)-th largest."""
+    summed = summaries.groupBy(*keys, "word").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy(*keys).orderBy(F.desc("n"), "word")
+    ranked = summed.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k + 1)
+    cut = ranked.groupBy(*keys).agg(
+        F.max(F.when(F.col("_r") == k + 1, F.col("n"))).alias("_cut"))
+    return (ranked.filter(F.col("_r") <= k).join(cut, keys)
+            .withColumn("n", F.col("n") - F.coalesce(F.col("_cut"), F.lit(0)))
+            .filter(F.col("n") > 0).select(*keys, "word", "n"))
+
+
+def approx_top_terms(terms: DataFrame, top: int = 20, k: int = COUNTERS, groups: int = 64) -> DataFrame:
+    """Per party, up to ``top`` words ranked by estimated count (ties by word)."""
+    local = local_summaries(terms, k).withColumn("_g", F.pmod(F.spark_partition_id(), F.lit(groups)))
+    merged = _merge(_merge(local, ["party", "_g"], k).drop("_g"), ["party"], k)
+    w = Window.partitionBy("party").orderBy(F.desc("n"), "word")
+    return (merged.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+            .select("party", F.col("rank").cast("int").alias("rank"), "word",
+                    F.col("n").alias("estimate")))

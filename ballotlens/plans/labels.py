@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ballotlens.functions.text import post_text
 from ballotlens.operators.annotations import agreement, consensus
+from ballotlens.operators.learn import fit, held_out, predict
 from ballotlens.plans import common
 from ballotlens.plans.terms import TERMS_CTE
+from ballotlens.session import work_dir
 from ballotlens.sources.tables import read_table
 
 
@@ -75,3 +79,30 @@ FROM model_latest m JOIN agreed a USING (post_id)
 WHERE a.party IS NOT NULL
 GROUP BY a.party
 """
+
+
+def train_party_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Learn a party classifier from human consensus labels and label every tracked post.
+
+    Posts whose id ends in a digit are held out of training. The model and its
+    held-out accuracy (with the accuracy of always answering the most common
+    training party, for comparison) are written next to each other.
+    """
+    cands = [(c[0], c[1]) for c in common.candidates(spark, root)]
+    texts = common.tracked(spark, root).withColumn("text", post_text(F.col("title"), F.col("selftext"))) \
+        .select("msg_id", "post_id", "text")
+    agreed = _consensus(spark, root).filter(F.col("party").isNotNull()).select(
+        "post_id", F.col("party").alias("truth"))
+    examples = texts.join(agreed, "post_id")
+    train = examples.filter(~held_out(F.col("post_id"))).withColumnRenamed("truth", "party")
+    model = fit(train, cands)
+    out = work_dir(spark, "party-classifier")
+    model.write().overwrite().save(f"{out}/model")
+    test = predict(model, examples.filter(held_out(F.col("post_id"))), cands)
+    majority = train.groupBy("party").count().orderBy(F.desc("count"), "party").first()["party"]
+    report = test.agg(
+        F.avg(F.when(F.col("party") == F.col("truth"), 1.0).otherwise(0.0)).alias("accuracy"),
+        F.avg(F.when(F.col("truth") == F.lit(majority), 1.0).otherwise(0.0)).alias("majority_accuracy"),
+        F.count("*").alias("held_out"))
+    report.write.mode("overwrite").parquet(f"{out}/held_out_accuracy")
+    return predict(model, texts, cands).select("msg_id", "party", "p_party")
