@@ -45,6 +45,11 @@ def _checked(replies: DataFrame) -> DataFrame:
                          .when(~J.is_number(conf), F.lit(NO_CONFIDENCE))))
 
 
+def judge_replies(replies: DataFrame) -> DataFrame:
+    """Every call with ``reason`` (null for a usable reply); other columns are kept."""
+    return _checked(replies).drop("_span", "_v").withColumnRenamed("_reason", "reason")
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Valid calls with their scores as ``map<string,double>``."""
     return (_checked(replies).filter(F.col("_reason").isNull())

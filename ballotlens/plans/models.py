@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.functions.labels import select_label
-from ballotlens.functions.text import post_text
+from ballotlens.functions.text import post_text, tokens
 from ballotlens.operators import filters
 from ballotlens.operators.classify import default_zero_shot_model, zero_shot_scores
 from ballotlens.operators.models import call_model, offline_client, offline_scores, prompt
 from ballotlens.operators.replies import parse_replies, quarantine_replies
+from ballotlens.operators.tagger import model_tags, shape_tags, tag_and_chunk
 from ballotlens.plans import common
+from ballotlens.schemas import MESSAGE
 from ballotlens.session import work_dir
+from ballotlens.streaming.jobs import score_stream
+from ballotlens.sources.landing import file_stream, land_in_order
+from ballotlens.sources.tables import read_table
 
 
 def sentiment_prompts(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +74,26 @@ def zero_shot_party(spark: SparkSession, root: str) -> DataFrame:
     return (posts.select("msg_id", "post_id", "text", model(F.col("text")).alias("_c"))
             .select("msg_id", "post_id", F.col("_c.labels").alias("labels"), F.col("_c.scores").alias("scores"))
             .withColumn("party", select_label(F.col("labels"), F.col("scores"))))
+
+
+def tag_tokens_with_tagger(spark: SparkSession, root: str, tagger_factory=None) -> DataFrame:
+    """Tokens of labelled posts tagged by a tagger (shape rules unless one is given), with entity runs."""
+    posts = common.labelled(spark, root).select("msg_id", tokens(F.col("text")).alias("tokens"))
+    tags = shape_tags(F.col("tokens")) if tagger_factory is None \
+        else model_tags(tagger_factory)(F.col("tokens"))
+    return tag_and_chunk(posts, tags)
+
+
+def stream_score_posts(spark: SparkSession, root: str, client_factory=None) -> DataFrame:
+    """Score each arriving tracked post with the sentiment model and publish scored posts.
+
+    Each trigger asks the model only about messages it has not answered yet, stores
+    the replies, and appends the scored posts; a replayed trigger calls nothing
+    twice and appends nothing twice.
+    """
+    w = work_dir(spark, "stream-score")
+    cands = common.candidates(spark, root)
+    land_in_order(common.messages(spark, root), f"{w}/landing", "landed_at", 8)
+    score_stream(spark, file_stream(spark, f"{w}/landing", MESSAGE), read_table(spark, root, "communities"),
+                 cands, client_factory or offline_client(cands), f"{w}/out", f"{w}/checkpoint")
+    return spark.read.parquet(f"{w}/out/scored")

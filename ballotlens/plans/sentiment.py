@@ -44,6 +44,22 @@ def quarantine_bad_replies(spark: SparkSession, root: str) -> DataFrame:
     return R.quarantine_replies(_replies(spark, root))
 
 
+def reply_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per model version and UTC day of the call: calls, usable replies and each quarantine reason.
+
+    Watches the hosted model: a new model version or prompt that starts wrapping
+    its JSON differently shows up here before it thins out the rolling means.
+    """
+    replies = read_table(spark, root, "model_replies").select(
+        "call_id", "msg_id", "model", "requested_at", "reply")
+    judged = R.judge_replies(spread(replies))
+    reasons = [R.NO_REPLY, R.NO_OBJECT, R.BAD_JSON, R.NO_CONFIDENCE]
+    return (judged.groupBy("model", F.to_date("requested_at").alias("day"))
+            .agg(F.count("*").alias("calls"),
+                 F.count_if(F.col("reason").isNull()).alias("usable"),
+                 *[F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in reasons]))
+
+
 def score_posts(spark: SparkSession, root: str) -> DataFrame:
     """Tracked posts with the scores of their latest usable reply, stored.
 
@@ -345,3 +361,14 @@ FROM obs o JOIN parties p USING (msg_id)
 WHERE p.party <> 'N/A'
 GROUP BY CAST(o.event_time AS DATE), p.party, o.name
 """
+
+REPLY_QUALITY_SQL = "WITH " + REPLIES_CTE.replace(
+    "SELECT call_id, msg_id, requested_at, reply,", "SELECT call_id, msg_id, model, requested_at, reply,") + """
+SELECT model, CAST(requested_at AS DATE) AS day, count(*) AS calls,
+       count(*) FILTER (WHERE reason IS NULL) AS usable,
+       count(*) FILTER (WHERE reason = 'no_reply') AS no_reply,
+       count(*) FILTER (WHERE reason = 'no_object') AS no_object,
+       count(*) FILTER (WHERE reason = 'bad_json') AS bad_json,
+       count(*) FILTER (WHERE reason = 'no_confidence') AS no_confidence
+FROM judged_replies GROUP BY model, CAST(requested_at AS DATE)
+"""

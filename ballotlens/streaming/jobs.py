@@ -192,6 +192,39 @@ def rolling_means_stream(spark: SparkSession, landing: str, out: str, checkpoint
     _run(q)
 
 
+# --- scoring ---------------------------------------------------------------------------
+
+
+def score_stream(spark: SparkSession, stream: DataFrame, communities: DataFrame, candidates,
+                 client_factory, out: str, checkpoint: str) -> None:
+    """Call the sentiment model for each new tracked post and append scored posts.
+
+    Replies are stored keyed by message before they are parsed, and a trigger
+    asks the model only about messages with no stored reply, so a replayed
+    trigger makes no second call.
+    """
+    from ballotlens.operators.models import call_model, prompt
+    from ballotlens.operators.replies import parse_replies, quarantine_replies
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        posts = filters.tracked(ingest.parse_posts(batch.dropDuplicates(["msg_id"])), communities).persist()
+        answered = read_if_exists(spark, f"{out}/replies")
+        todo = posts if answered is None else posts.join(answered.select("msg_id"), "msg_id", "left_anti")
+        prompts = todo.select("msg_id", prompt(F.col("title"), candidates).alias("prompt"))
+        append_unseen(call_model(prompts, client_factory).withColumn("requested_at", F.current_timestamp()),
+                      f"{out}/replies", ["msg_id"])
+        replies = spark.read.parquet(f"{out}/replies").join(posts.select("msg_id"), "msg_id", "left_semi") \
+            .select(F.col("msg_id").alias("call_id"), "msg_id", "requested_at", "reply")
+        append_unseen(quarantine_replies(replies), f"{out}/quarantine", ["call_id"])
+        scored = score_posts(posts, parse_replies(replies))
+        append_unseen(scored, f"{out}/scored", ["msg_id"])
+        posts.unpersist()
+
+    q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    _run(q)
+
+
 # --- fan-out ---------------------------------------------------------------------------
 
 
@@ -232,5 +265,5 @@ def fan_out(spark: SparkSession, landing: str, out: str, checkpoint: str, commun
 
 
 __all__ = ["ingest_stream", "term_counts_stream", "rolling_means_stream", "fan_out",
-           "emit_closed_means", "emit_closed_windows", "term_stream", "observation_stream",
+           "emit_closed_means", "emit_closed_windows", "score_stream", "term_stream", "observation_stream",
            "read_if_exists"]
