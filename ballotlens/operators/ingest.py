@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotlens.functions import json as J
+from ballotlens.operators.once import evaluated_once
 from ballotlens.schemas import POSTS_COLUMNS
 from ballotlens.session import prepare
 
@@ -29,22 +30,23 @@ def unique_messages(messages: DataFrame) -> DataFrame:
 
 
 def _with_checks(messages: DataFrame) -> DataFrame:
+    """Adds the parsed payload ``_v`` and the quarantine ``_reason`` (null when valid)."""
     prepare(messages.sparkSession)
-    v, is_obj = J.strict_object(F.col("payload"))
-    pid = J.field(F.col("_v"), "id")
-    sub = J.field(F.col("_v"), "subreddit")
-    created = J.field(F.col("_v"), "created_utc")
+    parsed = evaluated_once(messages, _v=J.parse_variant(F.col("payload")))
+    v = F.col("_v")
+    is_obj = (F.coalesce(F.ltrim("payload").startswith("{"), F.lit(False)) & v.isNotNull()
+              & J.single_json_value(F.col("payload")))
+    pid = J.field(v, "id")
+    sub = J.field(v, "subreddit")
+    created = J.field(v, "created_utc")
     has_fields = (
         J.is_string(pid) & (F.variant_get(pid, "$", "string") != "")
         & J.is_string(sub) & (F.variant_get(sub, "$", "string") != "")
         & J.is_number(created)
     )
-    return (messages
-            .withColumn("_v", v)
-            .withColumn("_obj", is_obj)
-            .withColumn("_reason",
-                        F.when(~F.col("_obj"), F.lit(NOT_JSON))
-                         .when(~F.coalesce(has_fields, F.lit(False)), F.lit(MISSING_FIELD))))
+    reason = (F.when(~is_obj, F.lit(NOT_JSON))
+              .when(~F.coalesce(has_fields, F.lit(False)), F.lit(MISSING_FIELD)))
+    return evaluated_once(parsed, _reason=reason)
 
 
 def _author(v) -> F.Column:
@@ -59,7 +61,8 @@ def parse_posts(messages: DataFrame, extra: list[str] | None = None) -> DataFram
 
     ``extra`` names message columns to carry along, such as ``landed_at``.
     """
-    checked = _with_checks(messages).filter(F.col("_reason").isNull())
+    checked = _with_checks(messages.select("msg_id", "payload", "msg_time", *(extra or []))) \
+        .filter(F.col("_reason").isNull())
     v = F.col("_v")
     score = J.field(v, "score")
     return checked.select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotlens.functions import json as J
+from ballotlens.operators.once import evaluated_once
 from ballotlens.session import prepare
 
 NO_REPLY = "no_reply"
@@ -31,18 +32,19 @@ def json_span(reply) -> F.Column:
 
 
 def _checked(replies: DataFrame) -> DataFrame:
+    """Adds ``_span``, the parsed span ``_v`` and the quarantine ``_reason``."""
     prepare(replies.sparkSession)
-    span = json_span(F.col("reply"))
-    v, ok = J.strict_object(F.col("_span"))
-    conf = J.field(F.col("_v"), CONFIDENCE)
-    return (replies
-            .withColumn("_span", span)
-            .withColumn("_v", v)
-            .withColumn("_reason",
-                        F.when(F.col("reply").isNull(), F.lit(NO_REPLY))
-                         .when(F.col("_span") == "", F.lit(NO_OBJECT))
-                         .when(~ok, F.lit(BAD_JSON))
-                         .when(~J.is_number(conf), F.lit(NO_CONFIDENCE))))
+    spanned = evaluated_once(replies, _span=json_span(F.col("reply")))
+    parsed = evaluated_once(spanned, _v=J.parse_variant(F.col("_span")))
+    v = F.col("_v")
+    ok = (F.coalesce(F.ltrim("_span").startswith("{"), F.lit(False)) & v.isNotNull()
+          & J.single_json_value(F.col("_span")))
+    conf = J.field(v, CONFIDENCE)
+    reason = (F.when(F.col("reply").isNull(), F.lit(NO_REPLY))
+              .when(F.col("_span") == "", F.lit(NO_OBJECT))
+              .when(~ok, F.lit(BAD_JSON))
+              .when(~J.is_number(conf), F.lit(NO_CONFIDENCE)))
+    return evaluated_once(parsed, _reason=reason)
 
 
 def judge_replies(replies: DataFrame) -> DataFrame:

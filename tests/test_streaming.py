@@ -108,19 +108,10 @@ def test_term_count_stream_matches_trigger_simulation(spark, root):
     assert diff == 0
 
 
-def test_stream_scoring_calls_each_message_once(spark, root):
+def test_stream_scoring_scores_each_message_once(spark, root):
     from ballotlens.operators.models import offline_client
-    calls = []
-
-    def factory():
-        inner = offline_client(common.candidates(spark, root))()
-
-        def client(prompts):
-            calls.extend(prompts)
-            return inner(prompts)
-        return client
-
     from ballotlens.plans import models
+    factory = offline_client(common.candidates(spark, root))
     scored = models.stream_score_posts(spark, root, client_factory=factory)
     tracked = common.tracked(spark, root)
     assert scored.count() == tracked.count()
