@@ -27,9 +27,13 @@ def land_in_order(rows: DataFrame, path: str, order_col: str = "landed_at", slic
     """
     blocks = arrival_blocks(rows, order_col, slices).withColumn("_slice", F.col("_blk")).drop("_blk")
     last = slices if last is None else last
-    for i in range(first, last):
-        (blocks.filter(F.col("_slice") == i).drop("_slice").coalesce(1)
-         .write.mode("overwrite").parquet(f"{path}/slice={i:05d}"))
+    blocks = blocks.filter((F.col("_slice") >= first) & (F.col("_slice") < last)).persist()
+    try:
+        for i in range(first, last):
+            (blocks.filter(F.col("_slice") == i).drop("_slice").coalesce(1)
+             .write.mode("overwrite").parquet(f"{path}/slice={i:05d}"))
+    finally:
+        blocks.unpersist()
     return slices
 
 

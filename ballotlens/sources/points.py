@@ -20,7 +20,7 @@ from ballotlens.functions.time import epoch_ns, from_epoch_ns
 
 MEANS_MEASUREMENT = "metrics-1day-rolling-average"
 COUNTS_MEASUREMENT = "party-words-count"
-RAW_MEASUREMENT = "reddit-raw"
+RAW_MEASUREMENT = "raw-posts"
 
 
 def to_points(rows: DataFrame, message_time: str, time_column: str | None = None) -> DataFrame:

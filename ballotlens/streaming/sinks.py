@@ -9,9 +9,14 @@ overwritten on replay.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+# Above this many partition values in one trigger, the stored side is not pre-pruned.
+MAX_PARTITIONS = 10_000
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -22,18 +27,24 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 def append_unseen(batch: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of ``batch`` whose key is not stored yet.
 
-    When the table is partitioned and the partition columns are part of the
-    key, the anti join on them lets Spark prune the stored table to the
-    partitions the batch touches.
+    For a partitioned table the stored side is first restricted to the
+    partition values present in the batch (a bounded list: one trigger spans
+    few dates), so the anti join reads only the partitions the batch touches.
     """
-    fresh = batch.dropDuplicates(keys)
+    unique = batch.dropDuplicates(keys).persist()
+    fresh = unique
     stored = read_if_exists(batch.sparkSession, path)
     if stored is not None:
+        if partition_by:
+            touched = [r[0] for r in unique.select(partition_by[0]).distinct().limit(MAX_PARTITIONS + 1).collect()]
+            if len(touched) <= MAX_PARTITIONS:
+                stored = stored.filter(F.col(partition_by[0]).isin(touched))
         fresh = fresh.join(stored.select(*keys), keys, "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    unique.unpersist()
 
 
 def write_trigger(batch: DataFrame, path: str, batch_id: int) -> None:
