@@ -23,7 +23,8 @@ def tracked(posts: DataFrame, communities: DataFrame) -> DataFrame:
     """
     keys = (communities.filter(F.col("subscribed"))
             .select(F.lower("community").alias("_ckey")).distinct())
-    return (join_small(posts.withColumn("_ckey", F.lower("community")), keys, "_ckey", "left_semi")
+    return (join_small(posts.withColumn("_ckey", F.lower("community")), keys, "_ckey", "left_semi",
+                       bound=communities)
             .drop("_ckey"))
 
 

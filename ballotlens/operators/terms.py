@@ -40,26 +40,28 @@ def _lookup_from_sets(lower: Column, by_tag: dict[str, list[str]]) -> Column:
     return F.lit(None).cast("string") if expr is None else expr
 
 
-def with_tags(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
-    """Adds ``tokens`` and ``tags`` arrays (same length, tag null when unknown)."""
+def with_tags(posts: DataFrame, lexicon: DataFrame, text_col: str = "text", key: str = "msg_id",
+              literal_rows: int = LITERAL_ROWS) -> DataFrame:
+    """Adds ``tokens`` and ``tags`` arrays (same length, tag null when unknown).
+
+    ``key`` identifies a post; the join path folds tags back onto it.
+    """
     posts = posts.withColumn("tokens", token_array(F.col(text_col)))
-    rows = bounded_rows(lexicon.select("word", "tag"), LITERAL_ROWS)
+    rows = bounded_rows(lexicon.select("word", "tag"), literal_rows)
     if rows is not None:
         by_tag: dict[str, list[str]] = defaultdict(list)
         for r in rows:
             by_tag[r["tag"]].append(r["word"])
         return posts.withColumn(
             "tags", F.transform("tokens", lambda t: _lookup_from_sets(F.lower(t), by_tag)))
-    keyed = posts.withColumn("_row", F.monotonically_increasing_id())
-    exploded = keyed.select("_row", F.posexplode("tokens").alias("_pos", "_tok"))
+    exploded = posts.select(key, F.posexplode("tokens").alias("_pos", "_tok"))
     tagged = join_small(exploded.withColumn("word", F.lower("_tok")),
                         lexicon.select("word", "tag"), "word", "left")
-    folded = (tagged.groupBy("_row")
+    folded = (tagged.groupBy(key)
               .agg(F.sort_array(F.collect_list(F.struct("_pos", "tag"))).alias("_t"))
-              .select("_row", F.transform("_t", lambda x: x["tag"]).alias("tags")))
-    return (keyed.join(folded, "_row", "left")
-            .withColumn("tags", F.coalesce("tags", F.array().cast("array<string>")))
-            .drop("_row"))
+              .select(key, F.transform("_t", lambda x: x["tag"]).alias("tags")))
+    return (posts.join(folded, key, "left")
+            .withColumn("tags", F.coalesce("tags", F.array().cast("array<string>"))))
 
 
 def tagged_tokens(tagged: DataFrame, keep: list[str]) -> DataFrame:
@@ -83,8 +85,8 @@ def entity_array(tokens: Column, tags: Column) -> Column:
 
 
 def _stop_set(stop_words: DataFrame) -> list[str] | None:
-    rows = bounded_rows(stop_words.select(F.lower("word").alias("w")).distinct(), LITERAL_ROWS)
-    return None if rows is None else [r["w"] for r in rows]
+    rows = bounded_rows(stop_words.select("word"), LITERAL_ROWS)
+    return None if rows is None else sorted({r["word"].lower() for r in rows if r["word"] is not None})
 
 
 def content_array(tokens: Column, tags: Column, stops: list[str]) -> Column:

@@ -58,13 +58,15 @@ def bounded_rows(df: DataFrame, max_rows: int) -> list | None:
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROWS) -> DataFrame:
+               max_rows: int = BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Join with a broadcast of ``small`` when its row count is within bound.
 
+    ``bound`` may name the table ``small`` is derived from by filters and
+    projections; counting its rows is a plain scan and bounds ``small`` too.
     Beyond the bound the join is left to the planner (sort-merge or shuffled
     hash join), so a reference table that grows does not overflow executors.
     """
-    n = small.limit(max_rows + 1).count()
+    n = (small if bound is None else bound).limit(max_rows + 1).count()
     if n <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on=on, how=how)

@@ -208,3 +208,14 @@ def test_points_time_from_column_or_message(spark):
     by_column = P.to_points(rows, message_time="mt", time_column="timestamp").first()
     assert by_column["time"].isoformat().startswith("1970-01-01T01:05:00")
     assert "timestamp" not in P.to_points(rows, message_time="mt", time_column="timestamp").columns
+
+
+def test_lexicon_join_path_equals_literal_path(spark):
+    lex = spark.createDataFrame([("alpha", "NNP"), ("wins", "VBZ"), ("the", "DT"), ("debate", "NN")],
+                                "word string, tag string")
+    posts = spark.createDataFrame([(1, "Alpha wins the debate"), (2, "the the Alpha"), (3, "")],
+                                  "msg_id long, text string").repartition(3)
+    literal = {r["msg_id"]: list(r["tags"]) for r in with_tags(posts, lex).collect()}
+    joined = {r["msg_id"]: list(r["tags"]) for r in with_tags(posts, lex, literal_rows=1).collect()}
+    assert literal == joined
+    assert literal[1] == ["NNP", "VBZ", "DT", "NN"] and literal[3] == []
