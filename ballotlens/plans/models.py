@@ -43,6 +43,7 @@ def score_with_model(spark: SparkSession, posts: DataFrame, candidates, client_f
                      concurrency: int | None = None) -> DataFrame:
     """Ask the model about each post, store the replies, then parse them.
 
+    One call is made per message, so the message id identifies the call.
     Returns ``msg_id, model_result`` for usable replies; unusable ones are
     written to ``out/quarantine``.
     """
@@ -50,8 +51,7 @@ def score_with_model(spark: SparkSession, posts: DataFrame, candidates, client_f
     replies = call_model(prompts, client_factory, concurrency)
     replies.write.mode("overwrite").parquet(f"{out}/replies")
     stored = posts.sparkSession.read.parquet(f"{out}/replies").select(
-        F.monotonically_increasing_id().alias("call_id"), "msg_id",
-        F.current_timestamp().alias("requested_at"), "reply")
+        F.col("msg_id").alias("call_id"), "msg_id", F.current_timestamp().alias("requested_at"), "reply")
     quarantine_replies(stored).write.mode("overwrite").parquet(f"{out}/quarantine")
     return parse_replies(stored).select("msg_id", F.col("scores").alias("model_result"))
 
