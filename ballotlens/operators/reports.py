@@ -66,3 +66,19 @@ def term_shares(top: DataFrame) -> DataFrame:
 def active_labels(peaks: DataFrame) -> DataFrame:
     """Parties with any term count in the period."""
     return peaks.select("party").filter(F.col("party") != F.lit(NO_LABEL)).distinct()
+
+
+def trend_from_store(spark, path: str, as_of, period: timedelta) -> DataFrame:
+    """The trend read back from the stored rolling-means measurement with Spark SQL.
+
+    The date predicate prunes whole date partitions before the time predicate
+    selects the points: a 24-hour report reads at most two dates of the table.
+    """
+    lo, hi = period_bounds(as_of, period)
+    view = "rolling_means_store"
+    spark.read.parquet(path).createOrReplaceTempView(view)
+    return spark.sql(f"""
+        SELECT time, metric, average_1h FROM {view}
+        WHERE date >= to_date(timestamp'{lo}') AND date <= to_date(timestamp'{hi}')
+          AND time > timestamp'{lo}' AND time <= timestamp'{hi}'
+        ORDER BY time, metric""")
