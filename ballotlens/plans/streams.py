@@ -96,6 +96,6 @@ def stream_fan_out(spark: SparkSession, root: str) -> DataFrame:
                  _label_calls(spark, root, f"{w}/label_calls"))
     counts = [spark.read.parquet(f"{w}/out/{name}").agg(F.count("*").alias("rows"))
               .select(F.lit(sink).alias("sink"), "rows")
-              for name, sink in (("scored", "scored_posts"), ("classified", "classified_posts"),
+              for name, sink in (("scored", "score_posts"), ("classified", "classify_posts"),
                                  ("archive", "archive_raw_points"))]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])

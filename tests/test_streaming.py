@@ -38,9 +38,9 @@ def test_stream_ingest_equals_batch_ingest(spark, root):
 
 def test_fan_out_sinks_hold_batch_row_counts(spark, root):
     got = {r["sink"]: r["rows"] for r in streams.stream_fan_out(spark, root).collect()}
-    assert got["scored_posts"] == sentiment.score_posts(spark, root).count()
+    assert got["score_posts"] == sentiment.score_posts(spark, root).count()
     assert got["archive_raw_points"] == posts.archive_raw_points(spark, root).count()
-    assert got["classified_posts"] == common.classified(spark, root).count()
+    assert got["classify_posts"] == common.classified(spark, root).count()
 
 
 def _slices(spark, landing):
