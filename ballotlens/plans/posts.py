@@ -10,7 +10,7 @@ tables (DuckDB dialect); the tests compare each job with its statement.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.functions.text import TEXT_LIMIT, full_text, post_text as text_expr
@@ -32,14 +32,20 @@ def write_posts(posts: DataFrame, path: str) -> None:
 def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
     """Typed posts table, one row per valid message; invalid ones are quarantined.
 
-    Parses each message once, writes the posts (partitioned by date) and the
-    quarantine, and returns the stored posts.
+    Writes the posts (partitioned by date) and the quarantine, and returns the
+    stored posts. Row counts of both outputs are observed while they are written
+    and recorded next to them, at no extra pass over the data.
     """
     unique = ingest.unique_messages(
         common.messages(spark, root).select("msg_id", "payload", "msg_time", "landed_at"))
     out = work_dir(spark, "posts")
-    write_posts(ingest.parse_posts(unique), f"{out}/posts")
-    ingest.quarantine_payloads(unique).write.mode("append").parquet(f"{out}/quarantine")
+    posts_seen, quarantined = Observation("posts"), Observation("quarantine")
+    write_posts(ingest.parse_posts(unique).observe(posts_seen, F.count(F.lit(1)).alias("rows")),
+                f"{out}/posts")
+    (ingest.quarantine_payloads(unique).observe(quarantined, F.count(F.lit(1)).alias("rows"))
+     .write.mode("append").parquet(f"{out}/quarantine"))
+    spark.createDataFrame([("posts", posts_seen.get["rows"]), ("quarantine", quarantined.get["rows"])],
+                          "output string, rows long").write.mode("overwrite").json(f"{out}/counts")
     return spark.read.parquet(f"{out}/posts").select(*POSTS_COLUMNS)
 
 
