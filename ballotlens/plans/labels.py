@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,9 +96,11 @@ def train_party_classifier(spark: SparkSession, root: str) -> DataFrame:
         "post_id", F.col("party").alias("truth"))
     examples = texts.join(agreed, "post_id")
     train = examples.filter(~held_out(F.col("post_id"))).withColumnRenamed("truth", "party")
-    model = fit(train, cands)
     out = work_dir(spark, "party-classifier")
-    model.write().overwrite().save(f"{out}/model")
+    fit(train, cands).write().overwrite().save(f"{out}/model")
+    # Predict with the stored model: it carries no training summary, so its
+    # prediction functions ship to executors without the training session.
+    model = PipelineModel.load(f"{out}/model")
     test = predict(model, examples.filter(held_out(F.col("post_id"))), cands)
     majority = train.groupBy("party").count().orderBy(F.desc("count"), "party").first()["party"]
     report = test.agg(
