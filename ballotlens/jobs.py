@@ -17,7 +17,7 @@ def catalogue() -> dict[str, Job]:
     names = {
         posts: ["ingest_posts", "quarantine_bad_payloads", "latest_posts", "tracked_posts",
                 "drop_excluded_community", "keyword_filter", "post_text", "publish_post_messages",
-                "archive_raw_points", "late_messages"],
+                "archive_raw_points", "late_messages", "quarantine_report"],
         sentiment: ["parse_model_replies", "quarantine_bad_replies", "reply_quality", "score_posts",
                     "confident_observations", "rolling_sentiment", "rolling_sentiment_by_community",
                     "sentiment_trend_24h", "sentiment_trend_7d", "store_rolling_means",

@@ -56,6 +56,17 @@ def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     return ingest.quarantine_payloads(unique)
 
 
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of landing and reason, the number of landed messages quarantined.
+
+    Watches the source topic: a rise in cut-off or malformed payloads shows up
+    here on the day it lands.
+    """
+    return (quarantine_bad_payloads(spark, root)
+            .groupBy(F.to_date("landed_at").alias("day"), "reason")
+            .agg(F.count("*").alias("messages")))
+
+
 def upsert_latest_posts(spark: SparkSession, new_posts: DataFrame, versions_path: str,
                         latest_path: str, buckets: int = 64) -> None:
     """Merge posts (with ``landed_at``) into a post table keyed by ``post_id``.
@@ -258,3 +269,8 @@ SELECT msg_id, msg_time, landed_at,
        CAST((epoch_us(mark) - epoch_us(msg_time)) / 1000 AS BIGINT) AS behind
 FROM marked WHERE msg_time < mark
 """
+
+QUARANTINE_REPORT_SQL = "WITH " + VALID_POSTS_CTE + """
+SELECT CAST(landed_at AS DATE) AS day, reason, count(*) AS messages
+FROM judged WHERE reason IS NOT NULL GROUP BY CAST(landed_at AS DATE), reason
+"""

@@ -39,6 +39,7 @@ CASES = [
      sentiment.BACKFILL_ROLLING_SENTIMENT_SQL),
     ("daily_sentiment_by_label", sentiment.daily_sentiment_by_label, sentiment.DAILY_SENTIMENT_BY_LABEL_SQL),
     ("reply_quality", sentiment.reply_quality, sentiment.REPLY_QUALITY_SQL),
+    ("quarantine_report", posts.quarantine_report, posts.QUARANTINE_REPORT_SQL),
     ("classify_posts", terms.classify_posts, terms.CLASSIFY_POSTS_SQL),
     ("labelled_posts", terms.labelled_posts, terms.LABELLED_POSTS_SQL),
     ("tag_tokens", terms.tag_tokens, terms.TAG_TOKENS_SQL),
