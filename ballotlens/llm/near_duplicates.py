@@ -4,7 +4,7 @@ Documents with equal sets are one class from the start; the rest works on one do
 class. The n-grams of a set are ordered from rare to frequent. Two sets of the wanted Jaccard
 similarity must then share an n-gram of their short prefixes, so only documents that meet
 there are compared, after filters on length, on the position of the shared n-gram, and on the
-remaining n-grams: their parities in 2,048 cells differ in no more cells than the sets differ
+remaining n-grams: their parities in 1,024 cells differ in no more cells than the sets differ
 in n-grams.
 
 A large group of near copies has far more similar pairs than it takes to connect it. So a
@@ -31,9 +31,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 # Hash ranges whose frequencies order the n-grams.
 RANGE_BITS = 16
-CELLS = 2048
+CELLS = 1024
 # Documents that meet at one n-gram are compared in blocks of about this many.
 BLOCK_ROWS = 2000
+# In a meeting of so few, every pair is compared at once.
+SMALL_MEETING = 8
 FAR = 1 << 30
 
 
@@ -113,7 +115,10 @@ def _distances(size: np.ndarray, place: np.ndarray, cells: np.ndarray, side: np.
 
 
 def _tree(distance: Callable[[int], np.ndarray], n: int, group: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The edges of a spanning tree of each part of the graph, growing by the smallest distance."""
+    """The edges of a spanning tree of each part of the graph, growing by the smallest distance; all of a small one."""
+    if n <= SMALL_MEETING:
+        yield from _open_pairs(distance, n, group)
+        return
     best, parent, waiting = np.full(n, FAR), np.zeros(n, np.int64), np.ones(n, dtype=bool)
     at = 0
     for _ in range(n):
@@ -208,7 +213,7 @@ def similar(pairs: DataFrame, docs: DataFrame, text: str, key: str, words: int,
 
     narrow = docs.where(docs[key].isNotNull()).select(docs[key].cast("long").alias("id"), docs[text].cast("string").alias("text"))
     grams = narrow.select("id", spot.alias("spot"), "text").mapInArrow(sets, "id bigint, grams array<bigint>")
-    grams = stored(grams.join(ids, "id", "left_semi"), "grams")
+    grams = stored(grams, "grams")
     sides = (pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("left")), "a")
              .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("right")), "b"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -245,7 +250,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     joined = components(links)
 
     group = F.coalesce("component", "id").alias("group")
-    rows = rows.join(joined, F.col("id") == F.col("node"), "left").select(*rows.columns, group)
+    rows = rows.where(F.col("n_docs") > SMALL_MEETING).join(joined, F.col("id") == F.col("node"), "left").select(*rows.columns, group)
     mixed = rows.groupBy("token").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     rest = meetings(rows.join(mixed.select("token"), "token", "left_semi"), percent, _open_pairs)
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
