@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.llm.graph import components
-from ballotlens.llm.storage import annotated, documents, stored, summed
+from ballotlens.llm.storage import Scratch, annotated, documents, stored, summed
 from ballotlens.llm.text_bytes import SPACED, sequence_hashes, text_pieces, word_hashes
 
 SHINGLE_WORDS = 5
@@ -150,7 +150,7 @@ def meetings(rows: DataFrame, percent: int, choose: Callable) -> DataFrame:
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     rows = rows.select("token", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own",
                        "id", "place", "n_shingles", "cells", "group")
-    rows = rows.repartition("token", "first", "second").sortWithinPartitions("token", "first", "second")
+    rows = rows.repartition("token", "first", "second").sortWithinPartitions("token", "first", "second", "id")
 
     def pairs(table: pa.Table) -> Iterator[tuple[int, int]]:
         token, first, second, own, ids, place, size, group = (
@@ -187,7 +187,7 @@ def _pair_batch(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def similar(pairs: DataFrame, docs: DataFrame, text: str, key: str, words: int, percent: int) -> DataFrame:
+def similar(pairs: DataFrame, docs: DataFrame, text: str, key: str, words: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs whose sets are similar, each compared once on the whole sets.
 
     A filter of the ids in ``pairs``, of 16 bits an id and 64 MB at most, spares the other documents the way into the
@@ -213,7 +213,7 @@ def similar(pairs: DataFrame, docs: DataFrame, text: str, key: str, words: int,
 
     narrow = docs.where(docs[key].isNotNull()).select(docs[key].cast("long").alias("id"), docs[text].cast("string").alias("text"))
     grams = narrow.select("id", spot.alias("spot"), "text").mapInArrow(sets, "id bigint, grams array<bigint>")
-    grams = stored(grams, "grams")
+    grams = scratch.stored(grams, "grams")
     sides = (pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("left")), "a")
              .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("right")), "b"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -230,23 +230,24 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     one n-gram as a whole. Empty and null texts link with nothing. Rows of equal id are one document, and a row
     without id has no group. Returns the id, ``n_shingles`` and ``component_id``, the smallest id of the group.
     """
+    scratch = Scratch(docs.sparkSession)
     classes = frequency_classes(docs, text, words)
-    found = stored(signatures(docs, text, key, words, percent, classes).withColumn("id", F.col("id").cast("long")), "signatures")
+    found = scratch.stored(signatures(docs, text, key, words, percent, classes).withColumn("id", F.col("id").cast("long")), "signatures")
     alike = ["n_shingles", "low", "high"]
     whole = F.min(F.struct("id", "prefix", "cells")).alias("one")
-    one = stored(found.where("id is not null and n_shingles > 0").groupBy(*alike).agg(whole).select(*alike, "one.*"), "classes")
+    one = scratch.stored(found.where("id is not null and n_shingles > 0").groupBy(*alike).agg(whole).select(*alike, "one.*"), "classes")
 
     places = one.select("id", F.posexplode("prefix").alias("place", "token"))
     common = places.groupBy("token").count().where("count > 1").select("token")
-    common = stored(places.join(common, "token"), "meetings")
+    common = scratch.stored(places.join(common, "token"), "meetings")
     # The same documents often meet at many n-grams; their first one is enough.
     lists = common.groupBy("token").agg(F.count("*").alias("n_docs"), F.bit_xor(F.xxhash64("id")).alias("x"),
                                         F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
     lists = lists.groupBy("n_docs", "x", "y").agg(F.min("token").alias("token")).select("token", "n_docs")
-    rows = stored(common.join(lists, "token").join(one.select("id", "n_shingles", "cells"), "id"), "meeting_rows")
+    rows = scratch.stored(common.join(lists, "token").join(one.select("id", "n_shingles", "cells"), "id"), "meeting_rows")
 
     tried = stored(meetings(rows.withColumn("group", F.col("id")), percent, _tree), "pairs")
-    links = stored(similar(tried, docs, text, key, words, percent), "links")
+    links = stored(similar(tried, docs, text, key, words, percent, scratch), "links")
     joined = components(links)
 
     group = F.coalesce("component", "id").alias("group")
@@ -255,12 +256,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     rest = meetings(rows.join(mixed.select("token"), "token", "left_semi"), percent, _open_pairs)
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        more = similar(rest, docs, text, key, words, percent)
+        more = similar(rest, docs, text, key, words, percent, scratch)
         joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     groups = one.join(joined, F.col("id") == F.col("node"), "left").select(*alike, F.coalesce("component", "id").alias("component_id"))
     own = found.select("id", *alike).join(groups, alike, "left")
-    return own.select(F.col("id").alias(key), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
+    group = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
+    result = stored(own.select(F.col("id").alias(key), "n_shingles", group.alias("component_id")), "near-duplicates")
+    scratch.clear()
+    return result
 
 
 def without_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
