@@ -3,9 +3,9 @@
 ``try_parse_json`` already rejects single quotes, a leading ``+``, ``NaN`` and
 leading zeros, and reports each value's JSON type through
 ``schema_of_variant``. It does, however, stop after the first value and ignore
-whatever follows. :func:`single_json_value` closes that gap: wrapping the text in
-brackets must give a one-element JSON array, which fails when anything but white
-space follows the first value.
+whatever follows. :func:`single_object` closes that gap: the text must parse both as
+the element of an array and as the value of an object. Text after the first value can
+close one of the two brackets, but not both.
 
 Repeated keys keep their last value once ``spark.sql.variant.allowDuplicateKeys``
 is on (see :mod:`ballotlens.session`).
@@ -24,12 +24,12 @@ def parse_variant(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def single_json_value(text: Column) -> Column:
-    """True when the text holds exactly one JSON value and nothing after it."""
-    return F.coalesce(
-        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1,
-        F.lit(False),
-    )
+def single_object(text: Column) -> Column:
+    """True when the text is exactly one strict JSON object, with white space around it at most."""
+    listed = parse_variant(F.concat(F.lit("["), text, F.lit("]")))
+    named = parse_variant(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    starts = text.rlike(r"^[ \t\r\n]*\{")
+    return F.coalesce(starts & listed.isNotNull() & named.isNotNull(), F.lit(False))
 
 
 def json_type(v: Column) -> Column:
@@ -59,18 +59,6 @@ def is_number(v: Column) -> Column:
     return F.coalesce(t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit(False))
 
 
-def strict_object(text: Column) -> tuple[Column, Column]:
-    """(variant, ok): ok is true when the text is exactly one strict JSON object.
-
-    A text that parses and whose first non-blank character is '{' is an object;
-    that test avoids walking the parsed value.
-    """
-    v = parse_variant(text)
-    starts = F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
-    ok = starts & v.isNotNull() & single_json_value(text)
-    return v, ok
-
-
 def numeric_map(v: Column) -> Column:
     """Map of each top-level key whose value is a JSON number to that number as a double."""
     m = v.try_cast("map<string,variant>")

@@ -1,4 +1,4 @@
-"""Epoch conversions between seconds, milliseconds, nanoseconds and timestamps."""
+"""Epoch conversions between nanoseconds and timestamps."""
 
 from __future__ import annotations
 
@@ -13,9 +13,4 @@ def epoch_ns(ts: Column) -> Column:
 
 def from_epoch_ns(ns: Column) -> Column:
     """Epoch nanoseconds to a timestamp (sub-microsecond digits dropped)."""
-    return F.timestamp_micros(F.floor(ns / F.lit(1000)).cast("long"))
-
-
-def from_epoch_seconds_ms(seconds: Column) -> Column:
-    """Epoch seconds (a float) to a timestamp truncated to the millisecond."""
-    return F.timestamp_millis(F.floor(seconds * F.lit(1000)).cast("long"))
+    return F.timestamp_micros(F.call_function("div", ns - F.pmod(ns, F.lit(1000)), F.lit(1000)))

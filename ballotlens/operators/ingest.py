@@ -34,8 +34,7 @@ def _with_checks(messages: DataFrame) -> DataFrame:
     prepare(messages.sparkSession)
     parsed = evaluated_once(messages, _v=J.parse_variant(F.col("payload")))
     v = F.col("_v")
-    is_obj = (F.coalesce(F.ltrim("payload").startswith("{"), F.lit(False)) & v.isNotNull()
-              & J.single_json_value(F.col("payload")))
+    is_obj = v.isNotNull() & J.single_object(F.col("payload"))
     pid = J.field(v, "id")
     sub = J.field(v, "subreddit")
     created = J.field(v, "created_utc")

@@ -120,19 +120,22 @@ def call_model(prompts: DataFrame, client_factory: Callable[[], Callable[[list[s
     """Replies of the hosted model: input ``msg_id, prompt``; output ``msg_id, prompt, reply``.
 
     ``concurrency`` caps the number of partitions, hence of simultaneous callers.
-    A client failure on one batch is recorded as a null reply (quarantined later
-    as ``no_reply``) instead of failing the job.
+    When a batch of calls fails, its posts are asked one by one, so that only the
+    posts whose own call fails get a null reply.
     """
     if concurrency:
         prompts = prompts.repartition(concurrency)
 
+    def ask(client, asked: list[str]) -> list[str | None]:
+        try:
+            return client(asked)
+        except Exception:
+            return [None] if len(asked) == 1 else [ask(client, [p])[0] for p in asked]
+
     def run(batches):
         client = client_factory()
         for pdf in batches:
-            try:
-                replies = client(pdf["prompt"].fillna("").tolist())
-            except Exception:
-                replies = [None] * len(pdf)
+            replies = ask(client, pdf["prompt"].fillna("").tolist()) if len(pdf) else []
             yield pd.DataFrame({"msg_id": pdf["msg_id"], "prompt": pdf["prompt"], "reply": replies})
 
     return prompts.mapInPandas(run, "msg_id long, prompt string, reply string")

@@ -37,8 +37,7 @@ def _checked(replies: DataFrame) -> DataFrame:
     spanned = evaluated_once(replies, _span=json_span(F.col("reply")))
     parsed = evaluated_once(spanned, _v=J.parse_variant(F.col("_span")))
     v = F.col("_v")
-    ok = (F.coalesce(F.ltrim("_span").startswith("{"), F.lit(False)) & v.isNotNull()
-          & J.single_json_value(F.col("_span")))
+    ok = v.isNotNull() & J.single_object(F.col("_span"))
     conf = J.field(v, CONFIDENCE)
     reason = (F.when(F.col("reply").isNull(), F.lit(NO_REPLY))
               .when(F.col("_span") == "", F.lit(NO_OBJECT))

@@ -82,3 +82,16 @@ def trend_from_store(spark, path: str, as_of, period: timedelta) -> DataFrame:
         WHERE date >= to_date(timestamp'{lo}') AND date <= to_date(timestamp'{hi}')
           AND time > timestamp'{lo}' AND time <= timestamp'{hi}'
         ORDER BY time, metric""")
+
+
+def approx_top_terms(terms: DataFrame, top: int = 20, tracked: int = 16_384) -> DataFrame:
+    """Per party, up to ``top`` words ranked by estimated count (ties by word), in bounded memory.
+
+    With ``tracked`` words held per party, an estimate is off by less than 0.001 of the party's terms.
+    """
+    found = terms.groupBy("party").agg(F.expr(f"approx_top_k(word, {5 * top}, {tracked})").alias("words"))
+    w = Window.partitionBy("party").orderBy(F.desc("estimate"), "word")
+    return (found.select("party", F.explode("words").alias("w"))
+            .select("party", F.col("w.item").alias("word"), F.col("w.count").cast("long").alias("estimate"))
+            .withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top)
+            .select("party", "rank", "word", "estimate"))

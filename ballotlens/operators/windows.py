@@ -21,8 +21,7 @@ multiplied). What happens next depends on ``n``:
   window. A block holds at most ``3n`` change rows whatever the data volume, so
   no task sees more than a few thousand rows per key and block.
 
-Sums are kept in ``decimal(38,12)`` so that subtracting a pane leaves no residue;
-means are one division at the end.
+Nothing is ever subtracted from a sum, so doubles serve for values of any size.
 """
 
 from __future__ import annotations
@@ -33,7 +32,6 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 # Above this many windows per row, sliding sums use running sums over blocks.
 EXPLODE_LIMIT = 64
-SUM_TYPE = "decimal(38,12)"
 
 
 def _check(size_s: int, step_s: int) -> int:
@@ -72,10 +70,10 @@ def _postfilter(df: DataFrame, ends) -> DataFrame:
 
 def panes(df: DataFrame, keys: list[str], time_col: str, step_s: int,
           value_col: str | None = None) -> DataFrame:
-    """Per key and pane: ``_s`` (decimal sum of value) and ``_c`` (row count)."""
+    """Per key and pane: ``_s`` (sum of value) and ``_c`` (row count)."""
     aggs = [F.count(F.col(value_col) if value_col else F.lit(1)).alias("_c")]
     if value_col:
-        aggs.append(F.sum(F.col(value_col).cast(SUM_TYPE)).alias("_s"))
+        aggs.append(F.sum(F.col(value_col).cast("double")).alias("_s"))
     return (df.withColumn("_p", pane_index(F.col(time_col), step_s))
             .groupBy(*keys, "_p").agg(*aggs))
 
@@ -88,30 +86,27 @@ def _block_running(p: DataFrame, keys: list[str], n: int, with_sum: bool) -> Dat
     blk = F.floor(F.col("_p") / F.lit(n)).cast("long")
     off = (F.col("_p") - blk * F.lit(n)).cast("int")
 
-    def change(b, pos, sign):
-        c, s = F.col("_c"), F.col("_s")
-        if sign < 0:
-            c, s = -c, -s
-        fields = [b.alias("blk"), pos.alias("pos"), c.alias("dc")]
-        if with_sum:
-            fields.append(s.alias("ds"))
-        return F.struct(*fields)
-
+    totals = ["_c", "_s"] if with_sum else ["_c"]
+    here = [F.col(c).alias(f"{c}_in") for c in totals]
+    gone = [F.col(c).alias(f"{c}_out") for c in totals]
+    none = [F.lit(0).cast("long" if c == "_c" else "double") for c in totals]
     changes = F.array(
-        change(blk, off + 1, 1),        # the pane enters windows of its own block
-        change(blk + 1, F.lit(0), 1),   # block total carried into the next block
-        change(blk + 1, off + 1, -1),   # ... and leaves it pane by pane
+        # The pane enters the windows of its own block ...
+        F.struct(blk.alias("blk"), (off + 1).alias("pos"), *here, *[z.alias(f"{c}_out") for z, c in zip(none, totals)]),
+        # ... and leaves those of the next block, which begin with all of this one.
+        F.struct((blk + 1).alias("blk"), (off + 1).alias("pos"), *[z.alias(f"{c}_in") for z, c in zip(none, totals)], *gone),
+        F.struct((blk + 1).alias("blk"), F.lit(0).alias("pos"), *[z.alias(f"{c}_in") for z, c in zip(none, totals)],
+                 *[z.alias(f"{c}_out") for z, c in zip(none, totals)]),
     )
-    exploded = (p.select(*keys, F.explode(changes).alias("_x"))
-                .select(*keys, "_x.*")
-                .filter(F.col("pos") < F.lit(n)))
+    exploded = p.select(*keys, F.explode(changes).alias("_x")).select(*keys, "_x.*")
     w = Window.partitionBy(*keys, "blk").orderBy("pos")
+    so_far, ahead = w.rangeBetween(Window.unboundedPreceding, 0), w.rangeBetween(1, Window.unboundedFollowing)
     running = exploded.select(
         *keys, "blk", "pos",
-        F.sum("dc").over(w).alias("_c"),
-        *([F.sum("ds").over(w).alias("_s")] if with_sum else []),
+        *[(F.coalesce(F.sum(f"{c}_in").over(so_far), z) + F.coalesce(F.sum(f"{c}_out").over(ahead), z)).alias(c)
+          for z, c in zip(none, totals)],
         F.lead("pos", 1, n).over(w).alias("_next"),
-    )
+    ).filter(F.col("pos") < n)
     live = running.filter((F.col("_c") > 0) & (F.col("_next") > F.col("pos")))
     spread = live.select(
         *keys, "blk", "_c", *(["_s"] if with_sum else []),

@@ -14,7 +14,7 @@ from ballotlens.operators import filters, ingest
 from ballotlens.operators.classify import classify
 from ballotlens.operators.replies import observations, parse_replies, score_posts
 from ballotlens.operators.terms import with_tags
-from ballotlens.sources.tables import LITERAL_ROWS, bounded_rows, read_table, spread
+from ballotlens.sources.tables import read_table, spread
 
 
 Span = tuple[str, str] | None
@@ -47,10 +47,7 @@ def tracked(spark: SparkSession, root: str, span: Span = None) -> DataFrame:
 
 def candidates(spark: SparkSession, root: str) -> list[tuple[str, list[str], list[str]]]:
     """Candidate labels with aliases and score keys (a small reference table)."""
-    rows = bounded_rows(read_table(spark, root, "candidates").select("label", "aliases", "metric_keys"),
-                        LITERAL_ROWS)
-    if rows is None:
-        raise ValueError("the candidates table is larger than a reference table should be")
+    rows = read_table(spark, root, "candidates").select("label", "aliases", "metric_keys").collect()
     return sorted((r["label"], list(r["aliases"] or []), list(r["metric_keys"] or [])) for r in rows)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ballotlens.functions.text import post_text
 from ballotlens.functions.time import epoch_ns
 from ballotlens.operators import filters
-from ballotlens.operators import reports, sketch
+from ballotlens.operators import reports
 from ballotlens.operators import terms as T
 from ballotlens.operators.classify import label_posts_offline
 from ballotlens.operators.windows import sliding_count
@@ -292,4 +292,4 @@ SELECT window_start AS time, word, party, count, timestamp, CAST(window_start AS
 
 def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """Per candidate, the 20 most mentioned terms over the whole period, from bounded summaries."""
-    return sketch.approx_top_terms(terms(spark, root))
+    return reports.approx_top_terms(terms(spark, root))

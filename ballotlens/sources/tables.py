@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ballotlens.session import prepare
 
 # Upper bound on rows of a reference table turned into a literal set or map.
-LITERAL_ROWS = 50_000
+LITERAL_ROWS = 1_000_000
 # Upper bound on rows of a table broadcast to every task.
 BROADCAST_ROWS = 2_000_000
 

@@ -20,6 +20,7 @@ message id), so a delivery that repeats in a later trigger counts once.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +38,16 @@ from ballotlens.streaming.sinks import append_unseen, read_if_exists, write_trig
 GRACE_S = 60
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _run(*queries) -> None:
+    """Wait for all queries to end, then report the first failure."""
+    failures = []
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            failures.append(failure)
+    if failures:
+        raise failures[0]
 
 
 def unique_posts(stream: DataFrame) -> DataFrame:
@@ -201,18 +208,24 @@ def score_stream(spark: SparkSession, stream: DataFrame, communities: DataFrame,
 
     Replies are stored keyed by message before they are parsed, and a trigger
     asks the model only about messages with no stored reply, so a replayed
-    trigger makes no second call.
+    trigger makes no second call. Posts whose call failed wait in a table of
+    their own and are asked again with the next trigger.
     """
     from ballotlens.operators.models import call_model, prompt
     from ballotlens.operators.replies import parse_replies, quarantine_replies
 
     def each(batch: DataFrame, batch_id: int) -> None:
         posts = filters.tracked(ingest.parse_posts(batch.dropDuplicates(["msg_id"])), communities).persist()
-        answered = read_if_exists(spark, f"{out}/replies")
+        waiting, answered = read_if_exists(spark, f"{out}/waiting"), read_if_exists(spark, f"{out}/replies")
+        if waiting is not None:
+            posts = posts.unionByName(waiting.select(*posts.columns)).dropDuplicates(["msg_id"]).persist()
         todo = posts if answered is None else posts.join(answered.select("msg_id"), "msg_id", "left_anti")
         prompts = todo.select("msg_id", prompt(F.col("title"), candidates).alias("prompt"))
-        append_unseen(call_model(prompts, client_factory).withColumn("requested_at", F.current_timestamp()),
-                      f"{out}/replies", ["msg_id"])
+        answers = call_model(prompts, client_factory).withColumn("requested_at", F.current_timestamp()).persist()
+        append_unseen(posts.join(answers.filter("reply is null").select("msg_id"), "msg_id", "left_semi"),
+                      f"{out}/waiting", ["msg_id"])
+        append_unseen(answers.filter("reply is not null"), f"{out}/replies", ["msg_id"])
+        answers.unpersist()
         replies = spark.read.parquet(f"{out}/replies").join(posts.select("msg_id"), "msg_id", "left_semi") \
             .select(F.col("msg_id").alias("call_id"), "msg_id", "requested_at", "reply")
         append_unseen(quarantine_replies(replies), f"{out}/quarantine", ["call_id"])
@@ -260,8 +273,7 @@ def fan_out(spark: SparkSession, landing: str, out: str, checkpoint: str, commun
         queries.append(file_stream(spark, landing, MESSAGE).writeStream.foreachBatch(fn)
                        .option("checkpointLocation", f"{checkpoint}/{name}")
                        .trigger(availableNow=True).start())
-    for q in queries:
-        _run(q)
+    _run(*queries)
 
 
 __all__ = ["ingest_stream", "term_counts_stream", "rolling_means_stream", "fan_out",

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ballotlens.functions.text import post_text
-from ballotlens.operators import sketch
+from ballotlens.operators import reports
 from ballotlens.operators.classify import alias_scores
 from ballotlens.operators.learn import fit, held_out, predict
 from ballotlens.operators.models import call_model, offline_client, prompt
@@ -107,7 +107,7 @@ def test_approx_top_terms_within_error_bounds(spark, medium_root):
     t = terms.terms(spark, medium_root)
     exact = t.groupBy("party", "word").agg(F.count("*").alias("exact"))
     n = t.groupBy("party").agg(F.count("*").alias("N"))
-    approx = sketch.approx_top_terms(t)
+    approx = reports.approx_top_terms(t)
     j = approx.join(exact, ["party", "word"]).join(n, "party")
     assert j.count() == approx.count()
     assert j.filter(F.abs(F.col("estimate") - F.col("exact")) > 0.001 * F.col("N")).count() == 0
