@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.llm.storage import documents, stored
@@ -94,7 +94,7 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -
 
     Texts are equal when they differ in white space only; a null text is empty. Of equal texts, the longest original
     stays, then the smallest id (null last). Rows alike in id and text are all marked ``kept``. Returns the id,
-    ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, the digest of the text without white space.
+    ``keep_id``, ``group_size``, ``kept``, and of the text without white space its digest ``text_sha256`` and its ``fingerprint``.
     """
     whole = F.coalesce(docs[text].cast("string"), F.lit(""))
     bare = F.regexp_replace(whole, WHITE_SPACE, "")
@@ -107,19 +107,24 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     rows = narrow.join(groups, "text_sha256", "left")
     keep = F.when(F.col("copies").isNull(), F.col(key)).otherwise(F.col("best.id"))
     return rows.select(key, keep.alias("keep_id"), F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
-                       keep.eqNullSafe(F.col(key)).alias("kept"), "text_sha256")
+                       keep.eqNullSafe(F.col(key)).alias("kept"), "text_sha256", "fingerprint")
 
 
 def without_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row of ``docs`` for each different text, with all its columns."""
-    name = F.coalesce(docs[key].cast("string"), F.lit(""))
-    bare = F.regexp_replace(F.coalesce(docs[text].cast("string"), F.lit("")), WHITE_SPACE, "")
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), name.alias("name"), F.sha2(bare, 256).alias("text_sha256"))
-    found = exact_duplicates(docs, text, key).where("kept")
-    kept = found.select(F.coalesce(found[key].cast("string"), F.lit("")).alias("name"), "text_sha256")
-    # Rows alike in id and text were all kept; the join has brought them together.
-    nth = F.row_number().over(Window.partitionBy("name", "text_sha256").orderBy("name"))
-    return rows.join(kept, ["name", "text_sha256"], "left_semi").withColumn("nth", nth).where("nth = 1").select("row.*")
+    mark = F.xxhash64(F.regexp_replace(F.coalesce(docs[text].cast("string"), F.lit("")), WHITE_SPACE, ""))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[key].alias("id"), mark.alias("fingerprint"))
+    found = exact_duplicates(docs, text, key).select(F.col(key).alias("own_id"), F.col("fingerprint").alias("own"), "kept")
+    same = F.expr("id <=> own_id and fingerprint = own")
+    # Written first, so that the joins are planned with the size of the rows to drop alone.
+    dropped = stored(found.where("not kept").select("own_id", "own").distinct(), "dropped")
+    kept = rows.join(dropped, same, "left_anti")
+    # Rows alike in id and text were all kept: one of them stays.
+    repeated = stored(found.where("kept").groupBy("own_id", "own").count().where("count > 1").select("own_id", "own"), "repeated")
+    if repeated.isEmpty():
+        return kept.select("row.*")
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["id", "fingerprint"])
+    return kept.join(repeated, same, "left_anti").unionByName(once).select("row.*")
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -270,7 +270,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
 def without_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One document of each group of near duplicates, with all its columns. Rows without id stay."""
     groups = near_duplicates(docs, text, key)
-    dropped = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("dropped_id")).distinct()
+    # Written first, so that the join below is planned with the size of the dropped ids alone.
+    dropped = stored(groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("dropped_id")).distinct(), "dropped")
     return docs.join(dropped, docs[key] == F.col("dropped_id"), "left_anti")
 
 
