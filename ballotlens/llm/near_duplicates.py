@@ -4,8 +4,8 @@ Documents with equal sets are one class from the start; the rest works on one do
 class. The n-grams of a set are ordered from rare to frequent. Two sets of the wanted Jaccard
 similarity must then share an n-gram of their short prefixes, so only documents that meet
 there are compared, after filters on length, on the position of the shared n-gram, and on the
-remaining n-grams: their parities in 1,024 cells differ in no more cells than the sets differ
-in n-grams.
+remaining n-grams: their parities in a row of cells, two or more for each n-gram, differ in no
+more cells than the sets differ in n-grams.
 
 A large group of near copies has far more similar pairs than it takes to connect it. So a
 first round compares only the pairs of a spanning tree of each meeting, the most similar
@@ -31,7 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 # Hash ranges whose frequencies order the n-grams.
 RANGE_BITS = 16
-CELLS = 1024
+# Cells of the smallest and the largest sets.
+LEAST_CELLS, MOST_CELLS = 64, 1 << 13
 # Documents that meet at one n-gram are compared in blocks of about this many.
 BLOCK_ROWS = 2000
 # In a meeting of so few, every pair is compared at once.
@@ -92,7 +93,8 @@ def signatures(docs: DataFrame, text: str, key: str, words: int, percent: int, c
             low.append(int(np.bitwise_xor.reduce(s * np.int64(0x9E3779B97F4A7C1))) if n else 0)
             high.append(int(np.add.reduce((s ^ (s >> 29)) * np.int64(0x2545F4914F6CDD1D))) if n else 0)
             prefix.append(s[: n - -(-percent * n // 100) + 1] if n else s)
-            odd = np.bincount(s & (CELLS - 1), minlength=CELLS) & 1
+            width = min(MOST_CELLS, max(LEAST_CELLS, 1 << (2 * n - 1).bit_length())) if n else LEAST_CELLS
+            odd = np.bincount(s & (width - 1), minlength=width) & 1
             cells.append(np.packbits(odd.astype(np.uint8)).tobytes() if n else b"")
         return [pa.array(size, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
                 pa.array(prefix, pa.list_(pa.int64())), pa.array(cells, pa.binary())]
@@ -101,13 +103,25 @@ def signatures(docs: DataFrame, text: str, key: str, words: int, percent: int, c
     return found.select(F.col(f"row.{key}").alias("id"), "n_shingles", "low", "high", "prefix", "cells")
 
 
-def _distances(size: np.ndarray, place: np.ndarray, cells: np.ndarray, side: np.ndarray, one: int, percent: int) -> np.ndarray:
+def _differing(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """In how many cells ``one`` differs from each; wider rows are folded to the narrower width."""
+    out = np.empty(len(others), dtype=np.int64)
+    widths = np.array([len(o) for o in others])
+    for width in np.unique(widths):
+        at = np.flatnonzero(widths == width)
+        rows, least = np.stack([others[k] for k in at]), min(width, len(one))
+        folded = np.bitwise_xor.reduce(rows.reshape(len(at), -1, least), axis=1) ^ np.bitwise_xor.reduce(one.reshape(-1, least), axis=0)
+        out[at] = np.bitwise_count(folded).sum(axis=1, dtype=np.int64)
+    return out
+
+
+def _distances(size: np.ndarray, place: np.ndarray, cells: list[np.ndarray], side: np.ndarray, one: int, percent: int) -> np.ndarray:
     """Cells in which document ``one`` differs from each, or ``FAR`` where the filters exclude similarity."""
     need = least_overlap(size, size[one], percent)
     # Length: the smaller set must hold the overlap. Position: so must the n-grams from the shared one on.
     rest = np.minimum(size - place, size[one] - place[one])
     near = np.flatnonzero((np.minimum(size, size[one]) >= need) & (rest >= need) & ((side != side[one]) | (side < 0)))
-    apart = np.bitwise_count(cells[near] ^ cells[one]).sum(axis=1, dtype=np.int64)
+    apart = _differing(cells[one], [cells[k] for k in near])
     out = np.full(len(size), FAR)
     out[near] = np.where(apart <= size[near] + size[one] - 2 * need[near], apart, FAR)
     out[one] = FAR
@@ -155,7 +169,7 @@ def meetings(rows: DataFrame, percent: int, choose: Callable) -> DataFrame:
     def pairs(table: pa.Table) -> Iterator[tuple[int, int]]:
         token, first, second, own, ids, place, size, group = (
             table[c].to_numpy() for c in ("token", "first", "second", "own", "id", "place", "n_shingles", "group"))
-        cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        cells = [np.frombuffer(c, np.uint64) for c in table["cells"].to_pylist()]
         side = np.where(first == second, -1, own)
         new = (token[1:] != token[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])
         cuts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(ids)]])

@@ -71,8 +71,8 @@ def chosen_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
     This keeps words that happen to stand in a few toxic texts from being learned by heart.
     """
-    count = np.bincount(np.concatenate(texts), minlength=1 << TERM_BITS)
-    toxic = np.bincount(np.concatenate([t for t, y in zip(texts, labels) if y] or [np.zeros(0, int)]), minlength=1 << TERM_BITS)
+    count = np.bincount(np.concatenate(texts).astype(np.int64), minlength=1 << TERM_BITS)
+    toxic = np.bincount(np.concatenate([t for t, y in zip(texts, labels) if y] or [np.zeros(0)]).astype(np.int64), minlength=1 << TERM_BITS)
     used = np.flatnonzero(count)
     usual = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
     own = np.clip(toxic[used] / count[used], 1e-9, 1 - 1e-9)
