@@ -4,6 +4,10 @@ A word counts by a weight of its own and, with every other word of the text, by
 of their factors. So a harmless word can turn a text toxic next to certain others, which sums
 of single weights miss. Terms are whole words and their first letters, which also catch
 inflected forms that no labelled text has.
+
+The fit has two steps. The first learns weights and factors of the terms that tell something
+by themselves. The second learns further factors of every term that is not rare, on what the
+first leaves unexplained: two words that are harmless alone can only be told by their pair.
 """
 
 from __future__ import annotations
@@ -26,6 +30,13 @@ SAMPLE_ROWS = 12_000
 # The most frequent terms always take part: they give other words their context.
 CONTEXT_TERMS = 300
 EPOCHS = 15
+# Texts a term must stand in for factors of its own, and the pull to zero that removes the factors of all terms without use.
+PAIR_TEXTS = 10
+PAIR_PULL = 0.05
+# Spread of these factors at the start: large enough that a useful pair grows before the pull removes it.
+PAIR_START = 0.03
+# Steps that the pull needs to remove the random start; small samples are gone through more often.
+PAIR_STEPS = 700
 # Toxic documents are few; each counts as so many.
 TOXIC_WEIGHT = 3.0
 BATCH = 256
@@ -82,7 +93,12 @@ def chosen_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
-    """Fit to the terms and labels (0 or 1) of a sample, in small batches with step sizes per weight."""
+    """Fit to the terms and labels (0 or 1) of a sample."""
+    return with_pairs(fit_telling(texts, labels), texts, labels) if len(labels) else fit_telling(texts, labels)
+
+
+def fit_telling(texts: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
+    """Fit the terms that :func:`chosen_terms` names, in small batches with step sizes per weight."""
     empty = FactorizationMachine(-5.0, np.zeros(0, np.int64), np.zeros(0), np.zeros((0, FACTORS)))
     if not len(labels):
         return empty
@@ -122,6 +138,49 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
     return FactorizationMachine(model.bias, ids[used], model.weights[used], model.factors[used])
 
 
+def with_pairs(model: FactorizationMachine, texts: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
+    """Add factors of every term in at least ``PAIR_TEXTS`` texts, fitted to what ``model`` leaves unexplained."""
+    every = np.concatenate(texts).astype(np.int64)
+    ids = np.union1d(model.ids, np.flatnonzero(np.bincount(every, minlength=1 << TERM_BITS) >= PAIR_TEXTS))
+    place = np.full(1 << TERM_BITS, -1)
+    place[ids] = np.arange(len(ids))
+    old = place[model.ids]
+    weights, told = np.zeros(len(ids)), np.zeros((len(ids), FACTORS))
+    weights[old], told[old] = model.weights, model.factors
+    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    kept = place[every] >= 0
+    rows, every = rows[kept], place[every[kept]]
+    sizes = np.bincount(rows, minlength=len(texts))
+    bounds = np.append(0, np.cumsum(sizes))
+    known = FactorizationMachine(model.bias, ids, weights, told).raw(rows, every, len(texts))[0]
+    draw = np.random.default_rng(4)
+    factors, seen = draw.normal(0, PAIR_START, (len(ids), FACTORS)), np.full((len(ids), FACTORS), 1e-2)
+    local = np.zeros(len(ids), np.int64)
+    for epoch in range(max(EPOCHS, -(-PAIR_STEPS * BATCH // len(labels)))):
+        order = draw.permutation(len(labels))
+        for start in range(0, len(order), BATCH):
+            chosen = order[start: start + BATCH]
+            at = np.concatenate([every[bounds[k]: bounds[k + 1]] for k in chosen])
+            rows = np.repeat(np.arange(len(chosen)), sizes[chosen])
+            # Only the terms of the batch move.
+            here = np.flatnonzero(np.bincount(at, minlength=len(ids)))
+            local[here] = np.arange(len(here))
+            at, own = local[at], factors[here]
+            raw, sums = FactorizationMachine(0.0, here, np.zeros(len(here)), own).raw(rows, at, len(chosen))
+            raw += known[chosen]
+            error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[chosen]) * np.where(labels[chosen] > 0, TOXIC_WEIGHT, 1.0) / len(chosen) * 32
+            slope = np.bincount(at, error[rows], len(here))
+            for f in range(FACTORS):
+                slope_f = np.bincount(at, error[rows] * sums[rows, f], len(here)) - slope * own[:, f]
+                seen[here, f] += slope_f ** 2
+                rate = 0.05 / np.sqrt(seen[here, f])
+                moved = own[:, f] - rate * slope_f
+                factors[here, f] = np.sign(moved) * np.maximum(np.abs(moved) - rate * PAIR_PULL, 0)
+    factors = np.hstack([told, factors])
+    used = (weights != 0) | (factors != 0).any(axis=1)
+    return FactorizationMachine(model.bias, ids[used], weights[used], factors[used])
+
+
 def learned(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id") -> FactorizationMachine:
     """Fit to at most ``SAMPLE_ROWS`` labelled rows (``labels`` has ``doc_id`` and ``toxic``)."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))

@@ -178,6 +178,27 @@ def test_the_machine_learns_a_pair_that_single_words_miss():
     assert score(1, 2) > max(score(1), score(2)) + 1
 
 
+def test_the_machine_learns_a_pair_of_words_that_tell_nothing_alone():
+    """Among 3,000 more frequent terms, 1 and 2 are toxic together, and each alone is as toxic as any text."""
+    draw = np.random.default_rng(1)
+    texts, labels = [], []
+    for _ in range(12_000):
+        a = draw.random() < 0.04
+        b = draw.random() < (0.2 if a else 0.033)
+        c = not a and not b and draw.random() < 0.2
+        texts.append(np.unique(np.concatenate([draw.integers(10, 3010, 150), [1] * int(a), [2] * int(b), [3] * int(c)])).astype(int))
+        labels.append(float((a and b) or c))
+    counts = np.bincount(np.concatenate(texts))
+    assert (counts[10:] > max(counts[1], counts[2])).sum() > 2500
+    model = toxicity.fit(texts, np.array(labels))
+
+    def score(*ids):
+        at = np.flatnonzero(np.isin(model.ids, ids))
+        return model.raw(np.zeros(len(at), int), at, 1)[0][0]
+
+    assert score(1, 2) > max(score(1), score(2), score()) + 1
+
+
 @pytest.mark.parametrize("job, column, least", [
     (quality.scored_documents, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.95), (language.document_languages, "lang", 0.97)])
 def test_held_out_accuracy(spark, medium, job, column, least):
