@@ -206,10 +206,11 @@ def score_stream(spark: SparkSession, stream: DataFrame, communities: DataFrame,
                  client_factory, out: str, checkpoint: str) -> None:
     """Call the sentiment model for each new tracked post and append scored posts.
 
-    Replies are stored keyed by message before they are parsed, and a trigger
-    asks the model only about messages with no stored reply, so a replayed
-    trigger makes no second call. Posts whose call failed wait in a table of
-    their own and are asked again with the next trigger.
+    Each trigger first stores all answers, failed calls included, in a folder named
+    by its id, and everything after reads that folder. So no post is asked twice
+    in a trigger, and a replayed trigger asks only about posts it has no answer
+    for. Posts whose call failed wait in a table of their own and are asked again
+    with the next trigger.
     """
     from ballotlens.operators.models import call_model, prompt
     from ballotlens.operators.replies import parse_replies, quarantine_replies
@@ -220,12 +221,16 @@ def score_stream(spark: SparkSession, stream: DataFrame, communities: DataFrame,
         if waiting is not None:
             posts = posts.unionByName(waiting.select(*posts.columns)).dropDuplicates(["msg_id"]).persist()
         todo = posts if answered is None else posts.join(answered.select("msg_id"), "msg_id", "left_anti")
+        folder = f"{out}/answers/batch={batch_id:08d}"
+        earlier = read_if_exists(spark, folder)
+        if earlier is not None:
+            todo = todo.join(earlier.select("msg_id"), "msg_id", "left_anti")
         prompts = todo.select("msg_id", prompt(F.col("title"), candidates).alias("prompt"))
-        answers = call_model(prompts, client_factory).withColumn("requested_at", F.current_timestamp()).persist()
+        call_model(prompts, client_factory).withColumn("requested_at", F.current_timestamp()).write.mode("append").parquet(folder)
+        answers = spark.read.parquet(folder)
         append_unseen(posts.join(answers.filter("reply is null").select("msg_id"), "msg_id", "left_semi"),
                       f"{out}/waiting", ["msg_id"])
         append_unseen(answers.filter("reply is not null"), f"{out}/replies", ["msg_id"])
-        answers.unpersist()
         replies = spark.read.parquet(f"{out}/replies").join(posts.select("msg_id"), "msg_id", "left_semi") \
             .select(F.col("msg_id").alias("call_id"), "msg_id", "requested_at", "reply")
         append_unseen(quarantine_replies(replies), f"{out}/quarantine", ["call_id"])

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 
 import pytest
 from pyspark.sql import Window
@@ -146,3 +147,24 @@ def test_injected_tagger_runs_per_post(spark):
     rows = tag_and_chunk(posts, model_tags(factory)(F.col("tokens"))).collect()
     assert [(r["position"], r["tag"], r["entity"]) for r in rows] == [(0, "DT", None), (1, "NNP", "B C"),
                                                                      (2, "NNP", "B C")]
+
+
+def test_stream_asks_the_model_once_per_post(spark, tmp_path):
+    """The client notes every prompt in a file of its own."""
+    root, notes = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path)
+    answer = offline_client(common.candidates(spark, root))
+
+    def factory():
+        inner = answer()
+
+        def client(prompts):
+            for p in prompts:
+                with open(os.path.join(notes, uuid.uuid4().hex), "w") as f:
+                    f.write(p)
+            return inner(prompts)
+        return client
+
+    scored = models.stream_score_posts(spark, root, factory)
+    posts = common.tracked(spark, root).select("msg_id").distinct().count()
+    assert len(os.listdir(notes)) == posts
+    assert scored.select("msg_id").distinct().count() == scored.count() == posts
