@@ -14,7 +14,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotlens.llm.license_rules import MARKS, signatures
+from ballotlens.llm.license_rules import MARK_WORDS, MARKS, signatures
 from ballotlens.llm.storage import documents
 
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -54,7 +54,7 @@ def detections(rows: DataFrame) -> DataFrame:
     Positions are characters of the text's lower-case words joined by spaces.
     """
     low = F.lower("text")
-    marked = rows.where(F.greatest(*[F.contains(low, F.lit(m)) for m in ["licen", "creative", "domain"]]))
+    marked = rows.where(F.greatest(*[F.contains(low, F.lit(m)) for m in MARK_WORDS]))
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower("text"), f"{_GAP}+", " ")), F.lit(" "))
     marked = marked.select("key", plain.alias("plain")).where(F.greatest(*[F.contains("plain", F.lit(m)) for m in MARKS]))
     rules = [dict(zip(("priority", "label", "word", "pattern", "certainty"), s)) for s in signatures()]

@@ -156,6 +156,27 @@ def test_licenses(spark):
     assert len(licenses.signatures()) > 200
 
 
+def test_license_headers_and_names_without_version(spark):
+    """Opening sentences of real licences and file headers."""
+    gnu = "under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation; either version {} of the License, or"
+    cases = [
+        ("Redistribution and use in source and binary forms, with or without\n# modification, are permitted", "bsd"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files", "mit"),
+        ("Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of the software", "boost-1.0"),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that", "isc"),
+        ("you may not use this file except in compliance with the License.\n * You may obtain a copy of the License at\n *\n"
+         " *     http://www.apache.org/licenses/LICENSE-2.0", "apache-2.0"),
+        (gnu.format("", "3"), "gpl,gpl-3.0"), (gnu.format("Lesser ", "2.1"), "lgpl-2.1"), (gnu.format("Affero ", "3"), "agpl-3.0"),
+        ("In no event will the authors be held liable for any damages\narising from the use of this software.", "zlib"),
+        ("This is free and unencumbered software released into the public domain.", "unlicense"),
+        ("BSD License", "bsd"), ("Mozilla Public License", "mpl"), ("GNU Lesser General Public License", "lgpl"),
+        ("Mozilla Public License, v. 2.0", "mpl-2.0"), ("Permission is hereby granted to enter the garden", ""), ("held liable for a beer", "")]
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = licenses.license_scan(docs).orderBy("doc_id").collect()
+    assert [(c[0], r.labels) for c, r in zip(cases, found)] == cases
+    assert all((r.score > 0) == (r.labels != "") for r in found)
+
+
 def test_chat(spark):
     log = [(1, 1, "user", "hi"), (1, 2, "assistant", "hello"), (2, 1, "user", "hi"), (3, 1, "user", "hi"), (3, 2, "assistant", "hello"),
            (4, 1, "user", "hi"), (4, 2, "assistant", "bye"), (4, 2, "assistant", "bye"), (5, None, None, None), (None, 1, "user", "lost")]
