@@ -70,8 +70,9 @@ def detections(rows: DataFrame) -> DataFrame:
     parts = tried.select("key", "rule", F.posexplode(parts).alias("nth", "part")).select(
         "key", "rule", "nth", F.length("part.gap").alias("gap"), F.coalesce(F.length("part.match"), F.lit(0)).alias("length"))
     so_far = Window.partitionBy("key", "rule").orderBy("nth")
-    stop = F.sum(F.col("gap") + F.col("length")).over(so_far)
-    found = parts.withColumn("stop", stop).where("length > 0").withColumn("start", F.col("stop") - F.col("length"))
+    # Equal rows share a key, and their parts add up; each has one first part.
+    stop = F.sum(F.col("gap") + F.col("length")).over(so_far) / F.count_if(F.col("nth") == 0).over(so_far)
+    found = parts.withColumn("stop", stop.cast("long")).where("length > 0").withColumn("start", F.col("stop") - F.col("length"))
     earlier = Window.partitionBy("key").orderBy("start", F.desc("stop"), "rule.priority", "rule.label").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.coalesce(F.max("stop").over(earlier) >= F.col("stop"), F.lit(False))
     return found.withColumn("covered", covered).where("not covered").select("key", "rule.label", "start", "stop", "rule.certainty")
@@ -80,7 +81,7 @@ def detections(rows: DataFrame) -> DataFrame:
 def license_scan(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per row: words, places of the base phrases, and the labels of all licence statements.
 
-    A null text is empty and has no labels. ``score`` is the certainty of the best detection, 0 without one.
+    A null text is empty and has no labels, and equal rows get equal results. ``score`` is the certainty of the best detection, 0 without one.
     """
     rows = docs.select(docs[key].alias("id"), F.coalesce(docs[text].cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("key", F.xxhash64("id", "text"))

@@ -65,7 +65,7 @@ def _taken_in_order(rows: DataFrame, goals: DataFrame) -> DataFrame:
     return settled.unionByName(open_).drop("cut")
 
 
-def mix(docs: DataFrame, weight: Column, text: str = "text", key: str = "doc_id", source: str = "source",
+def mix(docs: DataFrame, weight: Column, text: str = "text", key: str | Column = "doc_id", source: str = "source",
         max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
     """How often the mix takes each row of ``docs``, and how many words that gives.
 
@@ -74,7 +74,7 @@ def mix(docs: DataFrame, weight: Column, text: str = "text", key: str = "doc_id"
     ``target`` (of the source), ``copies`` and ``taken``.
     """
     words = F.regexp_count(F.coalesce(docs[text].cast("string"), F.lit("")), F.lit(WORD)).cast("long")
-    narrow = stored(docs.select(docs[key].alias("doc_id"), docs[source].alias("source"), words.alias("size")), "sizes")
+    narrow = stored(docs.select((docs[key] if isinstance(key, str) else key).alias("doc_id"), docs[source].alias("source"), words.alias("size")), "sizes")
     sizes = narrow.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     targets = source_targets(sizes.drop("n_docs"), weight, max_copies).join(
         sizes.select(F.col("source").alias("same"), "n_docs"), F.expr("source <=> same")).drop("same")
@@ -121,8 +121,13 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def taken_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, with all their columns in ``document`` and the ``copies`` to take."""
-    found = mix(docs, rotating_weight()).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies", "taken")
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs["doc_id"].alias("key"))
-    return rows.join(found.dropDuplicates(["taken_id"]), F.expr("key <=> taken_id")).select(
-        F.col("key").alias("doc_id"), "copies", "taken", "document")
+    """The documents that the mix takes, with all their columns in ``document`` and the ``copies`` to take.
+
+    Rows alike in id and text give one row with the copies of all of them; rows alike in id only stay apart.
+    """
+    key = F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text"))
+    found = mix(docs, rotating_weight(), key=key).where("copies > 0").groupBy(F.col("doc_id").alias("taken_key"))
+    found = found.agg(F.sum("copies").cast("int").alias("copies"), F.sum("taken").alias("taken"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), key.alias("key"))
+    return rows.join(found, F.expr("key <=> taken_key")).dropDuplicates(["key"]).select(
+        F.col("key.id").alias("doc_id"), "copies", "taken", "document")

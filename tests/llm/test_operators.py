@@ -129,6 +129,21 @@ def test_mixing(odd, odd_rows):
     assert found == mixing.mix(odd, mixing.rotating_weight()).collect()
 
 
+def test_the_mix_takes_the_words_of_its_targets(spark):
+    draw = np.random.default_rng(6)
+    rows = [(k, "w " * int(draw.integers(1, 60)), "abcd"[int(draw.choice(4, p=[0.6, 0.2, 0.15, 0.05]))]) for k in range(4000)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), mixing.rotating_weight())
+    sums = found.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert len(sums) == 4 and all(r.taken == pytest.approx(r.target, rel=0.02) for r in sums)
+
+
+def test_the_mix_keeps_texts_of_one_id_apart(spark):
+    rows = [(1, "a " * 500, "x", 1), (1, "b " * 500, "x", 2), (2, "c " * 10, "x", 3), (2, "c " * 10, "x", 3), (None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, taken int")
+    found = mixing.taken_documents(docs).collect()
+    assert sorted((r.doc_id, r.copies, r.taken, r.document.taken) for r in found) == [(1, 1, 500, 1), (1, 1, 500, 2), (2, 2, 20, 3)]
+
+
 def test_targets_follow_weights_up_to_the_cap(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), (None, 50), ("c", 0)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes, mixing.rotating_weight()).collect()}
@@ -156,6 +171,13 @@ def test_licenses(spark):
     assert len(licenses.signatures()) > 200
 
 
+def test_licenses_of_repeated_rows_and_long_texts(spark):
+    text = "Under the GNU Lesser General Public License, version 2.1, and the Mozilla Public License 2.0."
+    rows = [(1, text, "a"), (1, text, "b"), (1, text, "c"), (2, text, "d"), (1, "MIT License", "e"), (3, "word " * 50_000 + text, "f")]
+    found = licenses.license_scan(spark.createDataFrame(rows, "doc_id long, text string, labels string")).collect()
+    assert sorted((r.doc_id, r.labels) for r in found) == [(1, "lgpl-2.1,mpl-2.0")] * 3 + [(1, "mit"), (2, "lgpl-2.1,mpl-2.0"), (3, "lgpl-2.1,mpl-2.0")]
+
+
 def test_license_headers_and_names_without_version(spark):
     """Opening sentences of real licences and file headers."""
     gnu = "under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation; either version {} of the License, or"
