@@ -21,6 +21,8 @@ from ballotlens.llm.text_bytes import SPACED, row_of, text_pieces, word_hashes
 N_STATISTICS = 12
 N_FEATURES = 256
 RIDGE = 1e-3
+# Bytes of text analysed at a time: bounds the memory of a task.
+PIECE_BYTES = 1 << 20
 # Steps of the raw score over which calibration is fitted.
 STEPS = 1000
 
@@ -39,7 +41,7 @@ _GROUPS = [  # byte classes whose share of a text is a statistic
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of statistics per text: length, word length, repetition, and shares of byte classes."""
     out = [np.zeros((0, N_STATISTICS))]
-    for first, last, data, offsets in text_pieces(texts):
+    for first, last, data, offsets in text_pieces(texts, PIECE_BYTES):
         n = last - first
         words, bounds = word_hashes(data, offsets, SPACED)
         count, size = np.diff(bounds), np.diff(offsets)
@@ -173,5 +175,10 @@ def good_documents(docs: DataFrame, labels: DataFrame, text: str = "text") -> Da
     """The rows of ``docs`` whose score is at least 0.5, with all their columns; all of them if no label is known."""
     statistics = document_statistics(docs, ["doc_id"], text)
     model = fit(stored(_labelled(statistics, labels), "labelled"))
-    scores = annotated(docs, text, docs.columns, "score double", lambda t: [pa.array(model.score(text_statistics(t)))])
-    return scores.where("score >= 0.5").select("row.*")
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(text_statistics(texts)))
+
+    # Only the texts go to Python; the rows stay where they are.
+    return docs.where(score(docs[text].cast("string")) >= 0.5)

@@ -70,14 +70,17 @@ def annotated(docs: DataFrame, text: str, keep: list[str], fields: str,
 
     ``describe`` gets the texts of a batch and returns one array per field. No row is
     shuffled. The struct keeps columns of the input apart from fields of the same name.
+    A text that is kept travels once.
     """
+    kept_text = keep.index(text) if text in keep and docs.schema[text].dataType.typeName() == "string" else None
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = describe(batch.column(1))
+            made = describe(batch.column(1) if kept_text is None else batch.column(0).field(kept_text))
             yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["row", *names])
 
-    narrow = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), docs[text].cast("string").alias("text"))
+    narrow = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"),
+                         *([docs[text].cast("string").alias("text")] if kept_text is None else []))
     row_type = narrow.schema["row"].dataType.simpleString()
     names = [f.split()[0] for f in fields.split(", ")]
     return narrow.mapInArrow(add, f"row {row_type}, {fields}")
