@@ -3,9 +3,9 @@
 ``try_parse_json`` already rejects single quotes, a leading ``+``, ``NaN`` and
 leading zeros, and reports each value's JSON type through
 ``schema_of_variant``. It does, however, stop after the first value and ignore
-whatever follows. :func:`single_object` closes that gap: the text must parse both as
-the element of an array and as the value of an object. Text after the first value can
-close one of the two brackets, but not both.
+whatever follows. :func:`single_object` closes that gap: the text must parse as the only
+element of an array. Text after the first value can end that array early only with a
+``]``; a text that has one must also parse as the value of an object.
 
 Repeated keys keep their last value once ``spark.sql.variant.allowDuplicateKeys``
 is on (see :mod:`ballotlens.session`).
@@ -29,7 +29,8 @@ def single_object(text: Column) -> Column:
     listed = parse_variant(F.concat(F.lit("["), text, F.lit("]")))
     named = parse_variant(F.concat(F.lit('{"v":'), text, F.lit("}")))
     starts = text.rlike(r"^[ \t\r\n]*\{")
-    return F.coalesce(starts & listed.isNotNull() & named.isNotNull(), F.lit(False))
+    alone = F.when(listed.isNotNull(), F.variant_get(listed, "$[1]", "variant").isNull())
+    return F.coalesce(starts & alone & (~text.contains("]") | named.isNotNull()), F.lit(False))
 
 
 def json_type(v: Column) -> Column:

@@ -14,12 +14,11 @@ multiplied). What happens next depends on ``n``:
   the panes 1,440 times. Instead panes are grouped in blocks of ``n`` panes.
   A window ending at pane index ``e = n*b + r`` (``0 <= r < n``) covers the panes
   of block ``b-1`` at offsets ``>= r`` and the panes of block ``b`` at offsets
-  ``< r``. So inside block ``b`` its totals are the total of block ``b-1`` plus
-  the running sum, up to offset ``r``, of (pane of ``b``) minus (pane of
-  ``b-1`` at the same offset). Each pane therefore emits three signed changes,
-  and a running sum ordered by offset within ``(keys, block)`` yields every
-  window. A block holds at most ``3n`` change rows whatever the data volume, so
-  no task sees more than a few thousand rows per key and block.
+  ``< r``: a running sum from the front of block ``b`` plus one from the back of
+  block ``b-1``. Both are running sums over the same partitions, one in rising and
+  one in falling order of the offset, so their cost is linear. A block holds at
+  most ``3n`` rows whatever the data volume, so no task sees more than a few
+  thousand rows per key and block.
 
 Nothing is ever subtracted from a sum, so doubles serve for values of any size.
 """
@@ -100,7 +99,9 @@ def _block_running(p: DataFrame, keys: list[str], n: int, with_sum: bool) -> Dat
     )
     exploded = p.select(*keys, F.explode(changes).alias("_x")).select(*keys, "_x.*")
     w = Window.partitionBy(*keys, "blk").orderBy("pos")
-    so_far, ahead = w.rangeBetween(Window.unboundedPreceding, 0), w.rangeBetween(1, Window.unboundedFollowing)
+    so_far = w.rangeBetween(Window.unboundedPreceding, 0)
+    # Positions ahead, as those already passed on the way back: such a frame only grows, and none is summed anew.
+    ahead = Window.partitionBy(*keys, "blk").orderBy(F.desc("pos")).rangeBetween(Window.unboundedPreceding, -1)
     running = exploded.select(
         *keys, "blk", "pos",
         *[(F.coalesce(F.sum(f"{c}_in").over(so_far), z) + F.coalesce(F.sum(f"{c}_out").over(ahead), z)).alias(c)

@@ -36,3 +36,9 @@ def test_trend_pushes_its_time_range_into_the_message_scan(spark):
     plan = _plan(sentiment.sentiment_trend_24h(spark, _root()))
     scan = [line for line in plan.splitlines() if "post_messages" in line and "PushedFilters" in line]
     assert scan and "msg_time" in scan[0].split("PushedFilters")[1]
+
+
+def test_running_sums_of_windows_never_end_at_the_partition(spark):
+    """A frame that runs to the end of its partition is summed anew for every row."""
+    plan = _plan(sentiment.rolling_means(common.confident(spark, _root())))
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
