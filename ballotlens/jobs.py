@@ -6,18 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotlens.plans import labels, models, posts, sentiment, streams, terms
+from ballotlens.plans import labels, measurements, models, posts, reactions, sentiment, streams, tagging, terms
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def catalogue() -> dict[str, Job]:
     """Every job of the library, by name."""
-    modules = [posts, sentiment, terms, labels, models, streams]
+    modules = [posts, sentiment, terms, labels, models, measurements, reactions, tagging, streams]
     names = {
         posts: ["ingest_posts", "quarantine_bad_payloads", "latest_posts", "tracked_posts",
                 "drop_excluded_community", "keyword_filter", "post_text", "publish_post_messages",
-                "archive_raw_points", "late_messages", "quarantine_report"],
+                "archive_raw_points", "late_messages", "quarantine_report",
+                "replay_archive"],
         sentiment: ["parse_model_replies", "quarantine_bad_replies", "reply_quality", "score_posts",
                     "confident_observations", "rolling_sentiment", "rolling_sentiment_by_community",
                     "sentiment_trend_24h", "sentiment_trend_7d", "store_rolling_means",
@@ -28,7 +29,10 @@ def catalogue() -> dict[str, Job]:
                 "encode_term_messages", "approx_top_terms"],
         labels: ["annotation_consensus", "label_model_agreement", "train_party_classifier"],
         models: ["sentiment_prompts", "offline_sentiment_scores", "llm_sentiment_scores", "zero_shot_party",
-                 "tag_tokens_with_tagger", "stream_score_posts"],
+                 "stream_score_posts"],
+        measurements: ["refresh_dashboard", "update_rolling_means"],
+        reactions: ["distinctive_terms", "hourly_reaction", "term_sentiment", "unscored_posts"],
+        tagging: ["train_pos_tagger", "tag_tokens_with_tagger", "tagger_agreement"],
         streams: ["stream_ingest_posts", "stream_term_counts", "stream_rolling_sentiment",
                   "restart_rolling_sentiment", "stream_fan_out"],
     }

@@ -7,6 +7,7 @@ points with ``as_of - period < time <= as_of``.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,20 +69,21 @@ def active_labels(peaks: DataFrame) -> DataFrame:
     return peaks.select("party").filter(F.col("party") != F.lit(NO_LABEL)).distinct()
 
 
-def trend_from_store(spark, path: str, as_of, period: timedelta) -> DataFrame:
-    """The trend read back from the stored rolling-means measurement with Spark SQL.
-
-    The date predicate prunes whole date partitions before the time predicate
-    selects the points: a 24-hour report reads at most two dates of the table.
-    """
-    lo, hi = period_bounds(as_of, period)
-    view = "rolling_means_store"
-    spark.read.parquet(path).createOrReplaceTempView(view)
-    return spark.sql(f"""
-        SELECT time, metric, average_1h FROM {view}
-        WHERE date >= to_date(timestamp'{lo}') AND date <= to_date(timestamp'{hi}')
-          AND time > timestamp'{lo}' AND time <= timestamp'{hi}'
-        ORDER BY time, metric""")
+def dashboard(means: DataFrame, counts: DataFrame, as_of, periods: dict[str, timedelta], k: int = TOP_K) -> DataFrame:
+    """All charts from points of the two measurements: the trends and the top terms of every period."""
+    trends, tops = [], []
+    for name, period in periods.items():
+        trends.append(lookback(means, "time", as_of, period).select(F.lit(name).alias("period"), "metric", "time", "average_1h"))
+        peaks = peak_terms(counts.withColumnRenamed("time", "window_start"), as_of, period)
+        tops.append(top_terms(peaks, k).withColumn("period", F.lit(name)))
+    in_time = Window.partitionBy("period", "metric").orderBy("time")
+    trend_rows = reduce(DataFrame.unionByName, trends).select(
+        "period", F.lit("trend").alias("chart"), F.col("metric").alias("series"), F.row_number().over(in_time).alias("position"),
+        "time", F.lit(None).cast("string").alias("word"), F.col("average_1h").alias("value"))
+    term_rows = reduce(DataFrame.unionByName, tops).select(
+        "period", F.lit("terms").alias("chart"), F.col("party").alias("series"), F.col("rank").alias("position"),
+        F.lit(None).cast("timestamp").alias("time"), "word", F.col("max").cast("double").alias("value"))
+    return trend_rows.unionByName(term_rows)
 
 
 def approx_top_terms(terms: DataFrame, top: int = 20, tracked: int = 16_384) -> DataFrame:

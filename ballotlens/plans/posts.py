@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.functions.text import TEXT_LIMIT, full_text, post_text as text_expr
+from ballotlens.functions.time import whole_milliseconds
 from ballotlens.operators import filters, ingest
 from ballotlens.plans import common
 from ballotlens.schemas import POST_FIELDS, POSTS_COLUMNS
-from ballotlens.session import work_dir
+from ballotlens.session import publish, published, work_dir
 from ballotlens.sources import points as P
 from ballotlens.sources.messages import encode
 from ballotlens.sources.tables import read_table
@@ -80,11 +81,10 @@ def upsert_latest_posts(spark: SparkSession, new_posts: DataFrame, versions_path
     """
     bucket = F.pmod(F.hash("post_id"), F.lit(buckets))
     batch = new_posts.withColumn("bucket", bucket).dropDuplicates(["msg_id"])
-    try:
+    fresh = batch
+    if P.exists(spark, versions_path):
         known = spark.read.parquet(versions_path).select("bucket", "msg_id")
         fresh = batch.join(known, ["bucket", "msg_id"], "left_anti")
-    except Exception:
-        fresh = batch
     fresh.write.mode("append").partitionBy("bucket").parquet(versions_path)
     touched = batch.select("bucket").distinct()
     versions = spark.read.parquet(versions_path).join(touched, "bucket", "left_semi")
@@ -153,9 +153,22 @@ def raw_points(posts: DataFrame) -> DataFrame:
 
 def archive_raw_points(spark: SparkSession, root: str) -> DataFrame:
     """Every post stored as a raw-archive point, appended by date."""
-    out = work_dir(spark, "archive")
-    P.write_points(raw_points(common.posts(spark, root)), f"{out}/{P.RAW_MEASUREMENT}")
-    return spark.read.parquet(f"{out}/{P.RAW_MEASUREMENT}").select("time", *POST_FIELDS, "date")
+    path = f"{work_dir(spark, 'archive')}/{P.RAW_MEASUREMENT}"
+    P.write_points(raw_points(common.posts(spark, root)), path)
+    publish(spark, root, P.RAW_MEASUREMENT, path)
+    return P.read_points(spark, path).select("time", *POST_FIELDS, "date")
+
+
+def archived_messages(archive: DataFrame) -> DataFrame:
+    """The keyed messages of archived posts, one per point, with the creation time as event time."""
+    return archive.select(F.col("id").alias("post_id"), F.col("subreddit").alias("key"), encode(POST_FIELDS).alias("value"),
+                          whole_milliseconds(F.col("created_utc")).alias("event_time"))
+
+
+def replay_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all posts, then rebuild their topic from the archive alone."""
+    archive_raw_points(spark, root)
+    return archived_messages(P.read_points(spark, published(spark, root, P.RAW_MEASUREMENT)))
 
 
 def late_messages(spark: SparkSession, root: str) -> DataFrame:

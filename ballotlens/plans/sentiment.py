@@ -170,14 +170,15 @@ def backfill(spark: SparkSession, obs: DataFrame, table: str, start: date, end:
     """Recompute stored rolling means for dates ``[start, end)`` and replace those partitions.
 
     Observations from the day before ``start`` reach into the range and are
-    read; nothing outside the range is rewritten, and running it twice gives
-    the same table.
+    read. Points whose observations are gone disappear, nothing outside the range
+    is rewritten, and running it twice gives the same table.
     """
     lo = (datetime.combine(start, time()) - timedelta(minutes=1)).isoformat(sep=" ")
     hi = datetime.combine(end, time()).isoformat(sep=" ")
-    means = rolling_means(obs, ends=(lo, hi))
-    pts = means_points(means).filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-    P.write_points(pts, table, mode="overwrite")
+    pts = means_points(rolling_means(obs, ends=(lo, hi))).filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    new = f"{work_dir(spark, 'backfill-points')}/points"
+    pts.write.parquet(new)
+    P.replace_dates(spark.read.schema(pts.schema).parquet(new), table, [start + timedelta(days=k) for k in range((end - start).days)])
 
 
 BACKFILL_FROM = date(2026, 11, 1)

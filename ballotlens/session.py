@@ -14,14 +14,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+_PUBLISHED = "source string, name string, path string, at long"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -70,3 +74,24 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file://"):
         os.makedirs(path.replace("file://", ""), exist_ok=True)
     return path
+
+
+def publish(spark: SparkSession, source: str, name: str, path: str) -> None:
+    """Record that ``path`` now holds the table ``name`` made from the tables under ``source``.
+
+    The record is appended to a small table of the shared folder, so readers of an earlier
+    path are not disturbed.
+    """
+    row = [(source.rstrip("/"), name, path, time.time_ns())]
+    spark.createDataFrame(row, _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{shared_root(spark)}/published")
+
+
+def published(spark: SparkSession, source: str, name: str) -> str | None:
+    """The latest path published for a table, or None."""
+    try:
+        records = spark.read.schema(_PUBLISHED).parquet(f"{shared_root(spark)}/published")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return records.filter((F.col("source") == source.rstrip("/")) & (F.col("name") == name)).agg(F.max_by("path", "at")).first()[0]

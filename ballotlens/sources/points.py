@@ -12,6 +12,9 @@ point time, so time-bounded reads prune whole dates.
 
 from __future__ import annotations
 
+from datetime import date
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,8 +60,37 @@ def write_points(points: DataFrame, path: str, mode: str = "append") -> None:
      .partitionBy("date").parquet(path))
 
 
-def read_points(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def replace_dates(points: DataFrame, path: str, dates: list[date]) -> None:
+    """Make stored ``points`` all that the table at ``path`` holds for some dates.
+
+    A date that has no points any more keeps an empty folder. ``points`` must be read from
+    elsewhere, so that a repeated task never reads what it replaces.
+    """
+    write_points(points, path, mode="overwrite")
+    filled = {row["date"] for row in points.select("date").distinct().collect()}
+    for day in sorted(set(dates) - filled):
+        points.drop("date").limit(0).write.mode("overwrite").parquet(f"{path}/date={day}")
+
+
+def read_points(spark: SparkSession, path: str, span: tuple[str, str] | None = None) -> DataFrame:
+    """Stored points; ``span=(lo, hi)`` keeps ``lo < time <= hi`` and reads only the dates between."""
+    points = spark.read.parquet(path)
+    if span is None:
+        return points
+    lo, hi = (F.lit(bound).cast("timestamp") for bound in span)
+    return points.filter((F.col("date") >= F.to_date(lo)) & (F.col("date") <= F.to_date(hi))
+                         & (F.col("time") > lo) & (F.col("time") <= hi))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether any rows have been stored at ``path``; any other failure to read it is raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+    return True
 
 
 def escape_key(c: Column) -> Column:

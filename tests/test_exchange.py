@@ -8,10 +8,11 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ballotlens.operators.reports import trend_from_store
+from ballotlens.operators.reports import period_bounds
 from ballotlens.plans import common, posts, sentiment, terms
 from ballotlens.schemas import POST
 from ballotlens.sources.messages import decode
+from ballotlens.sources.points import read_points
 
 
 def _root():
@@ -51,7 +52,7 @@ def test_trend_read_back_from_the_store_equals_computed_trend(spark, tmp_path):
     path = str(tmp_path / "means")
     stored.write.partitionBy("date").parquet(path)
     period = timedelta(hours=24)
-    got = trend_from_store(spark, path, sentiment.AS_OF, period)
+    got = read_points(spark, path, period_bounds(sentiment.AS_OF, period)).select("time", "metric", "average_1h").orderBy("time", "metric")
     want = sentiment.sentiment_trend_24h(spark, root)
     assert got.count() > 0
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]

@@ -130,23 +130,13 @@ def test_zero_shot_party_follows_its_scores(spark, medium_root):
             F.col("community").isNull() | (F.col("community") != "AskAnything")).count()
 
 
-def test_shape_tagger_and_entity_runs(spark):
-    from ballotlens.operators.tagger import shape_tags, tag_and_chunk
-    posts = spark.createDataFrame([(1, ["Polls", "show", "Ann", "Alpha", "leading", "in", "Oldtown", "2026"])],
-                                  "msg_id long, tokens array<string>")
-    rows = {r["position"]: r for r in tag_and_chunk(posts, shape_tags(F.col("tokens"))).collect()}
-    assert [rows[i]["tag"] for i in range(8)] == ["NNS", "NN", "NNP", "NNP", "VBG", "NN", "NNP", "CD"]
-    assert rows[2]["entity"] == "Ann Alpha" and rows[3]["entity_start"] == 2
-    assert rows[6]["entity"] == "Oldtown" and rows[4]["entity"] is None
-
-
-def test_injected_tagger_runs_per_post(spark):
-    from ballotlens.operators.tagger import model_tags, tag_and_chunk
-    posts = spark.createDataFrame([(1, ["a", "B", "C"]), (2, [])], "msg_id long, tokens array<string>")
-    factory = lambda: (lambda toks: ["NNP" if t.isupper() else "DT" for t in toks])
-    rows = tag_and_chunk(posts, model_tags(factory)(F.col("tokens"))).collect()
-    assert [(r["position"], r["tag"], r["entity"]) for r in rows] == [(0, "DT", None), (1, "NNP", "B C"),
-                                                                     (2, "NNP", "B C")]
+def test_entity_runs_of_given_tags(spark):
+    from ballotlens.operators.tagger import tag_and_chunk
+    words, tags = ["Polls", "show", "Ann", "Alpha", "leading", "Oldtown"], ["NNS", "VBP", "NNP", "NNP", "VBG", "NNP"]
+    posts = spark.createDataFrame([(1, words, tags), (2, [], [])], "msg_id long, tokens array<string>, given array<string>")
+    rows = tag_and_chunk(posts, F.col("given")).orderBy("position").collect()
+    assert [(r["word"], r["tag"]) for r in rows] == list(zip(words, tags))
+    assert [r["entity"] for r in rows] == [None, None, "Ann Alpha", "Ann Alpha", None, "Oldtown"] and rows[3]["entity_start"] == 2
 
 
 def test_stream_asks_the_model_once_per_post(spark, tmp_path):

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from ballotlens.plans import labels, posts, sentiment, terms
+from ballotlens.plans import labels, measurements, posts, reactions, sentiment, terms
 from tests.compare import assert_same, assert_same_in_duckdb, duck
 from tests.conftest import data_dir
 
@@ -54,6 +54,12 @@ CASES = [
     ("active_labels", terms.active_labels, terms.ACTIVE_LABELS_SQL),
     ("store_term_counts", terms.store_term_counts, terms.STORE_TERM_COUNTS_SQL),
     ("annotation_consensus", labels.annotation_consensus, labels.ANNOTATION_CONSENSUS_SQL),
+    ("refresh_dashboard", measurements.refresh_dashboard, measurements.REFRESH_DASHBOARD_SQL),
+    ("update_rolling_means", measurements.update_rolling_means, measurements.UPDATE_ROLLING_MEANS_SQL),
+    ("distinctive_terms", reactions.distinctive_terms, reactions.DISTINCTIVE_TERMS_SQL),
+    ("hourly_reaction", reactions.hourly_reaction, reactions.HOURLY_REACTION_SQL),
+    ("term_sentiment", reactions.term_sentiment, reactions.TERM_SENTIMENT_SQL),
+    ("unscored_posts", reactions.unscored_posts, reactions.UNSCORED_POSTS_SQL),
     ("label_model_agreement", labels.label_model_agreement, labels.LABEL_MODEL_AGREEMENT_SQL),
 ]
 
