@@ -74,7 +74,12 @@ def latest_call(parsed: DataFrame) -> DataFrame:
 
 def score_posts(posts: DataFrame, parsed: DataFrame) -> DataFrame:
     """Posts with the scores of their latest usable reply; unscored posts are left out."""
-    return (posts.join(latest_call(parsed), "msg_id")
+    return with_scores(posts, latest_call(parsed))
+
+
+def with_scores(posts: DataFrame, latest: DataFrame) -> DataFrame:
+    """Posts with their scores, given the :func:`latest_call` of each message."""
+    return (posts.join(latest, "msg_id")
             .select("msg_id", "post_id", "community", "title", "msg_time", "call_id",
                     "model_result"))
 

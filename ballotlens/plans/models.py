@@ -18,10 +18,9 @@ from ballotlens.operators.classify import default_zero_shot_model, zero_shot_sco
 from ballotlens.operators.models import call_model, offline_client, offline_scores, prompt
 from ballotlens.operators.replies import parse_replies, quarantine_replies
 from ballotlens.plans import common
-from ballotlens.schemas import MESSAGE
 from ballotlens.session import work_dir
 from ballotlens.streaming.jobs import score_stream
-from ballotlens.sources.landing import file_stream, land_in_order
+from ballotlens.sources.landing import Replay
 from ballotlens.sources.tables import read_table
 
 
@@ -84,7 +83,8 @@ def stream_score_posts(spark: SparkSession, root: str, client_factory=None) -> D
     """
     w = work_dir(spark, "stream-score")
     cands = common.candidates(spark, root)
-    land_in_order(common.messages(spark, root), f"{w}/landing", "landed_at", 8)
-    score_stream(spark, file_stream(spark, f"{w}/landing", MESSAGE), read_table(spark, root, "communities"),
+    replay = Replay(common.messages(spark, root), f"{w}/landing")
+    replay.land()
+    score_stream(spark, replay.stream(), read_table(spark, root, "communities"),
                  cands, client_factory or offline_client(cands), f"{w}/out", f"{w}/checkpoint")
     return spark.read.parquet(f"{w}/out/scored")

@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.operators.classify import latest_label_call
-from ballotlens.operators.replies import parse_replies
+from ballotlens.operators.replies import latest_call, parse_replies
 from ballotlens.plans import common
 from ballotlens.schemas import POSTS_COLUMNS
 from ballotlens.session import work_dir
-from ballotlens.sources.landing import land_in_order
+from ballotlens.sources.landing import Replay
 from ballotlens.sources.tables import read_table, spread
 from ballotlens.streaming import jobs
 
-SLICES = 8
-
-
-def _land(spark: SparkSession, root: str, path: str, first: int = 0, last: int | None = None) -> None:
-    land_in_order(common.messages(spark, root), path, "landed_at", SLICES, first, last)
+def landed(spark: SparkSession, root: str, path: str) -> Replay:
+    """All slices of the message table, landed and ready to stream."""
+    replay = Replay(common.messages(spark, root), path)
+    replay.land()
+    return replay
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -35,7 +35,7 @@ def _store(df: DataFrame, path: str) -> DataFrame:
 
 def _usable_calls(spark: SparkSession, root: str, path: str) -> DataFrame:
     replies = spread(read_table(spark, root, "model_replies").select("call_id", "msg_id", "requested_at", "reply"))
-    return _store(parse_replies(replies), path)
+    return _store(latest_call(parse_replies(replies)), path)
 
 
 def _label_calls(spark: SparkSession, root: str, path: str) -> DataFrame:
@@ -47,17 +47,15 @@ def _label_calls(spark: SparkSession, root: str, path: str) -> DataFrame:
 def stream_ingest_posts(spark: SparkSession, root: str) -> DataFrame:
     """The ingest job run as a stream; returns the posts table it built."""
     w = work_dir(spark, "stream-ingest")
-    _land(spark, root, f"{w}/landing")
-    jobs.ingest_stream(spark, f"{w}/landing", f"{w}/out", f"{w}/checkpoint")
+    jobs.ingest_stream(landed(spark, root, f"{w}/landing").stream(), f"{w}/out", f"{w}/checkpoint")
     return spark.read.parquet(f"{w}/out/posts").select(*POSTS_COLUMNS)
 
 
 def stream_term_counts(spark: SparkSession, root: str) -> DataFrame:
     """The word-count job run as a stream; final counts of each closed window."""
     w = work_dir(spark, "stream-terms")
-    _land(spark, root, f"{w}/landing")
     jobs.term_counts_stream(
-        spark, f"{w}/landing", f"{w}/out", f"{w}/checkpoint",
+        spark, landed(spark, root, f"{w}/landing").stream(), f"{w}/out", f"{w}/checkpoint",
         read_table(spark, root, "communities"), _label_calls(spark, root, f"{w}/label_calls"),
         read_table(spark, root, "pos_lexicon"), read_table(spark, root, "stop_words"))
     return spark.read.parquet(f"{w}/out/counts").select(
@@ -67,8 +65,7 @@ def stream_term_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_rolling_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """The rolling-means job run as a stream; each closed window once."""
     w = work_dir(spark, "stream-means")
-    _land(spark, root, f"{w}/landing")
-    jobs.rolling_means_stream(spark, f"{w}/landing", f"{w}/out", f"{w}/checkpoint",
+    jobs.rolling_means_stream(spark, landed(spark, root, f"{w}/landing").stream(), f"{w}/out", f"{w}/checkpoint",
                               read_table(spark, root, "communities"),
                               _usable_calls(spark, root, f"{w}/calls"))
     return spark.read.parquet(f"{w}/out").select("metric", "window_end", "average_1h", "n_obs", "timestamp")
@@ -79,19 +76,18 @@ def restart_rolling_sentiment(spark: SparkSession, root: str) -> DataFrame:
     w = work_dir(spark, "restart-means")
     communities = read_table(spark, root, "communities")
     calls = _usable_calls(spark, root, f"{w}/calls")
-    half = SLICES // 2
-    _land(spark, root, f"{w}/landing", 0, half)
-    jobs.rolling_means_stream(spark, f"{w}/landing", f"{w}/out", f"{w}/checkpoint", communities, calls)
-    _land(spark, root, f"{w}/landing", half, SLICES)
-    jobs.rolling_means_stream(spark, f"{w}/landing", f"{w}/out", f"{w}/checkpoint", communities, calls)
+    replay = Replay(common.messages(spark, root), f"{w}/landing")
+    replay.land(0, replay.slices // 2)
+    jobs.rolling_means_stream(spark, replay.stream(), f"{w}/out", f"{w}/checkpoint", communities, calls)
+    replay.land(replay.slices // 2)
+    jobs.rolling_means_stream(spark, replay.stream(), f"{w}/out", f"{w}/checkpoint", communities, calls)
     return spark.read.parquet(f"{w}/out").select("metric", "window_end", "average_1h", "n_obs")
 
 
 def stream_fan_out(spark: SparkSession, root: str) -> DataFrame:
     """One stream of landed posts feeding scoring, classification and the raw archive."""
     w = work_dir(spark, "fan-out")
-    _land(spark, root, f"{w}/landing")
-    jobs.fan_out(spark, f"{w}/landing", f"{w}/out", f"{w}/checkpoint",
+    jobs.fan_out(landed(spark, root, f"{w}/landing").stream(), f"{w}/out", f"{w}/checkpoint",
                  read_table(spark, root, "communities"), _usable_calls(spark, root, f"{w}/calls"),
                  _label_calls(spark, root, f"{w}/label_calls"))
     counts = [spark.read.parquet(f"{w}/out/{name}").agg(F.count("*").alias("rows"))

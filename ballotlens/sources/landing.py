@@ -2,7 +2,7 @@
 
 A landed topic table can be re-read as a stream: its rows are cut into slices
 of similar size by arrival time and each slice is written as its own folder of
-files, one after another, so a file-stream source with one file per trigger
+files, one after another, so a file-stream source that takes one slice per trigger
 sees the messages in arrival order. Rows with equal arrival times always share
 a slice. This is how a job is backfilled or rerun through its streaming code
 path, and how the streaming jobs are exercised without a broker.
@@ -10,31 +10,49 @@ path, and how the streaming jobs are exercised without a broker.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotlens.operators.ingest import arrival_blocks
 
+# Rows of one slice, which one trigger handles, and of one of its files, which one task writes.
+SLICE_ROWS = 20_000_000
+FILE_ROWS = 500_000
+
 
-def land_in_order(rows: DataFrame, path: str, order_col: str = "landed_at", slices: int = 8,
-                  first: int = 0, last: int | None = None) -> int:
-    """Write slices ``first .. last-1`` of ``rows`` under ``path``; returns the slice count.
+class Replay:
+    """A table to be landed under ``path`` slice by slice, and the stream that reads it.
 
-    Each slice is one file in its own numbered folder, written in order. Landing
-    can be split over several calls (for example to stop and restart a stream in
-    between), as long as ``slices`` stays the same.
+    There are at least ``least`` slices, and more for a large table. The bounds of the slices
+    are fixed here, so landing can be split over several calls (for example to stop and
+    restart a stream in between) without losing or repeating a row, even if the table grows.
     """
-    blocks = arrival_blocks(rows, order_col, slices).withColumn("_slice", F.col("_blk")).drop("_blk")
-    last = slices if last is None else last
-    blocks = blocks.filter((F.col("_slice") >= first) & (F.col("_slice") < last)).persist()
-    try:
-        for i in range(first, last):
-            (blocks.filter(F.col("_slice") == i).drop("_slice").coalesce(1)
-             .write.mode("overwrite").parquet(f"{path}/slice={i:05d}"))
-    finally:
-        blocks.unpersist()
-    return slices
+
+    def __init__(self, rows: DataFrame, path: str, order_col: str = "landed_at", least: int = 8) -> None:
+        n = rows.count()
+        self.rows, self.path = rows, path
+        self.slices = max(least, ceil(n / SLICE_ROWS))
+        self.files = max(1, ceil(n / self.slices / FILE_ROWS))
+        self.sliced = arrival_blocks(rows, order_col, self.slices)
+
+    def land(self, first: int = 0, last: int | None = None) -> None:
+        """Write the slices ``first .. last-1``, each to its own numbered folder, in order."""
+        last = self.slices if last is None else last
+        wanted = self.sliced.filter((F.col("_blk") >= first) & (F.col("_blk") < last)).persist()
+        try:
+            for k in range(first, last):
+                rows = wanted.filter(F.col("_blk") == k).drop("_blk")
+                rows = rows.repartition(self.files) if self.files > 1 else rows.coalesce(1)
+                rows.write.mode("overwrite").parquet(f"{self.path}/slice={k:05d}")
+        finally:
+            wanted.unpersist()
+
+    def stream(self) -> DataFrame:
+        """The landed rows as a stream, one slice per trigger."""
+        return file_stream(self.rows.sparkSession, self.path, self.rows.schema, self.files)
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:

@@ -8,11 +8,10 @@ message id), so a delivery that repeats in a later trigger counts once.
   trigger finds its rows already stored and appends nothing.
 * Rolling means and term counts close each window exactly when a row with an
   event time at least one minute past its end has been processed. Each trigger
-  stores its pane totals and latest event time in folders named by the trigger
-  id, and emits the windows that closed in that trigger from the stored panes
-  with the batch sliding-window plan. Lateness is judged per window: a late row
-  still counts in windows that close later, and never in a window already
-  emitted. Replaying a trigger rewrites the same folders. (Spark's built-in
+  stores the pane totals of open windows and the latest event time, and emits the
+  windows that it closed from them with the batch sliding-window plan. Lateness is
+  judged per window: a late row still counts in windows that close later, and never
+  in a window already emitted. Replaying a trigger rewrites the same folders. (Spark's built-in
   streaming window would hold 1,440 state rows per observation for the one-day
   mean, and since Spark 3.4 it admits rows of the trigger after the closing one
   into a closed window.)
@@ -20,20 +19,20 @@ message id), so a delivery that repeats in a later trigger counts once.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.functions.time import epoch_ns
 from ballotlens.operators import filters, ingest
 from ballotlens.operators.classify import classify
-from ballotlens.operators.replies import observations, score_posts
+from ballotlens.operators.replies import observations, score_posts, with_scores
 from ballotlens.operators.terms import post_terms, with_tags
-from ballotlens.operators.windows import means_of, panes, windows_from_panes
-from ballotlens.schemas import MESSAGE
-from ballotlens.sources.landing import file_stream
+from ballotlens.operators.windows import means_of, pane_index, panes, windows_from_panes
 from ballotlens.sources.messages import encode
-from ballotlens.streaming.sinks import append_unseen, read_if_exists, write_trigger
+from ballotlens.streaming.sinks import TriggerTable, append_unseen, read_if_exists, write_trigger
 
 GRACE_S = 60
 
@@ -59,7 +58,7 @@ def unique_posts(stream: DataFrame) -> DataFrame:
 # --- ingest --------------------------------------------------------------------------
 
 
-def ingest_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+def ingest_stream(messages: DataFrame, out: str, checkpoint: str) -> None:
     """Landed messages to the posts table (by date) and the quarantine, until caught up."""
     def each(batch: DataFrame, batch_id: int) -> None:
         unique = batch.dropDuplicates(["msg_id"]).persist()
@@ -68,7 +67,7 @@ def ingest_stream(spark: SparkSession, landing: str, out: str, checkpoint: str)
         append_unseen(ingest.quarantine_payloads(unique), f"{out}/quarantine", ["msg_id"])
         unique.unpersist()
 
-    q = (file_stream(spark, landing, MESSAGE).writeStream.foreachBatch(each)
+    q = (messages.writeStream.foreachBatch(each)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
 
@@ -88,7 +87,7 @@ def term_stream(stream: DataFrame, communities: DataFrame, label_calls: DataFram
     return post_terms(with_tags(labelled, lexicon), stop_words)
 
 
-def term_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+def term_counts_stream(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,
                        communities: DataFrame, label_calls: DataFrame, lexicon: DataFrame,
                        stop_words: DataFrame) -> None:
     """Run the word-count stream until caught up.
@@ -96,12 +95,12 @@ def term_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint:
     Each trigger writes the one-hour, five-minute counts that closed in it, and
     publishes them as messages keyed by word and party.
     """
-    terms = term_stream(file_stream(spark, landing, MESSAGE), communities, label_calls, lexicon, stop_words)
+    terms = term_stream(messages, communities, label_calls, lexicon, stop_words)
+    windows = OpenWindows(spark, f"{checkpoint}/windows", ["word", "party"], 3_600, 300)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        closing = emit_closed_windows(spark, batch, batch_id, f"{checkpoint}/windows", ["word", "party"],
-                                      "event_time", None, 3_600, 300)
+        closing = windows.closing(batch, batch_id)
         if closing is not None:
             counts = closing.select("word", "party", "window_start", "window_end",
                                     F.col("_c").cast("long").alias("count"),
@@ -127,71 +126,70 @@ def term_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint:
 def observation_stream(stream: DataFrame, communities: DataFrame, calls: DataFrame) -> DataFrame:
     """Confident observations of tracked, scored posts from a message stream.
 
-    ``calls`` holds the usable sentiment-model calls (parsed replies).
+    ``calls`` holds the latest usable sentiment-model call of each message.
     """
     tracked = filters.tracked(unique_posts(stream), communities)
-    return observations(score_posts(tracked, calls))
+    return observations(with_scores(tracked, calls))
 
 
-def emit_closed_windows(spark: SparkSession, rows: DataFrame, batch_id: int, state: str,
-                        keys: list[str], time_col: str, value_col: str | None,
-                        size_s: int, step_s: int, grace_s: int = GRACE_S) -> DataFrame | None:
-    """One trigger of an event-time sliding window with per-window lateness.
+class OpenWindows:
+    """The state of a sliding window over a stream: what windows that are still open hold so far.
 
-    Stores this trigger's pane totals and latest event time under ``state`` in
-    folders named by the trigger id, then returns the totals (``_c`` and, with a
-    value column, ``_s``) of every window whose end passed ``latest event time -
-    grace`` in this trigger, or None when no window closed. A window closed in
-    an earlier trigger is never returned again, so rows landing after it closed
-    do not reach it; a late row still counts in windows that close later.
+    Each trigger adds its rows to the pane totals that the trigger before left, and drops panes
+    that only closed windows cover. So the state follows the windows that are open, not the
+    length of the stream. Repeating a trigger starts from the same version and ends in the same.
     """
-    p = panes(rows, keys, time_col, step_s, value_col)
-    write_trigger(p, f"{state}/panes", batch_id)
-    write_trigger(rows.agg(F.max(time_col).alias("latest")), f"{state}/marks", batch_id)
-
-    marks = spark.read.parquet(f"{state}/marks").filter(F.col("batch") <= batch_id)
-    row = marks.agg(F.max(F.when(F.col("batch") < batch_id, F.col("latest"))).alias("prev"),
-                    F.max("latest").alias("cur")).first()
-    prev, cur = row["prev"], row["cur"]
-    if cur is None or (prev is not None and cur <= prev):
-        return None
-    grace = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(grace_s))
-    step_us = F.lit(step_s * 1_000_000)
-    hi = F.lit(cur) - grace
-    stored = spark.read.parquet(f"{state}/panes").filter(F.col("batch") <= batch_id) \
-        .filter(F.col("_p") <= (F.unix_micros(hi) / step_us).cast("long"))
-    if prev is not None:
-        lo = F.lit(prev) - grace
-        stored = stored.filter(F.col("_p") >= (F.unix_micros(lo) / step_us).cast("long") - F.lit(size_s // step_s))
-    sums = [F.sum("_s").alias("_s")] if value_col else []
-    totals = stored.groupBy(*keys, "_p").agg(*sums, F.sum("_c").alias("_c"))
-    closing = windows_from_panes(totals, keys, size_s, step_s).filter(F.col("window_end") <= hi)
-    if prev is not None:
-        closing = closing.filter(F.col("window_end") > F.lit(prev) - grace)
-    return closing
-
-
-def emit_closed_means(spark: SparkSession, obs: DataFrame, batch_id: int, state: str, out: str,
-                      size_s: int = 86_400, step_s: int = 60, grace_s: int = GRACE_S) -> None:
-    """One trigger of the streaming rolling means: writes the windows that closed."""
-    closing = emit_closed_windows(spark, obs.withColumnRenamed("name", "metric"), batch_id, state,
-                                  ["metric"], "event_time", "value", size_s, step_s, grace_s)
-    if closing is None:
-        return
-    result = means_of(closing, ["metric"]).select(
-        "metric", "window_start", "window_end", F.col("mean").alias("average_1h"), "n_obs",
-        epoch_ns(F.col("window_end")).alias("timestamp"))
-    write_trigger(result, out, batch_id)
-
-
-def rolling_means_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], size_s: int, step_s: int,
+                 value_col: str | None = None, grace_s: int = GRACE_S) -> None:
+        self.keys, self.size_s, self.step_s, self.value_col, self.grace_s = keys, size_s, step_s, value_col, grace_s
+        self.panes, self.marks = TriggerTable(spark, f"{path}/panes"), TriggerTable(spark, f"{path}/marks")
+
+    def _closed(self, latest: datetime | None) -> Column | None:
+        """Windows that end by this time are closed once a row of the time ``latest`` was seen."""
+        return None if latest is None else F.lit(latest) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(self.grace_s))
+
+    def closing(self, rows: DataFrame, batch_id: int, time_col: str = "event_time") -> DataFrame | None:
+        """Add the rows of one trigger and return the totals of the windows that it closes.
+
+        A window closes when a row at least the grace period past its end was seen, and is
+        returned once; None if no window closes. A late row still counts in windows that close
+        later. Totals are ``_c`` (rows) and, with a value column, ``_s`` (their sum).
+        """
+        mark = rows.agg(F.max(time_col).alias("latest"))
+        earlier = self.marks.before(batch_id)
+        last = None if earlier is None else earlier.first()["latest"]
+        mark = mark if earlier is None else mark.unionByName(earlier).agg(F.max("latest").alias("latest"))
+        latest = self.marks.replace(mark, batch_id).first()["latest"]
+        since, until = self._closed(last), self._closed(latest)
+
+        totals, held = panes(rows, self.keys, time_col, self.step_s, self.value_col), self.panes.before(batch_id)
+        if held is not None:
+            totals = totals.unionByName(held).groupBy(*self.keys, "_p").agg(
+                *[F.sum(c).alias(c) for c in totals.columns if c not in (*self.keys, "_p")])
+        if since is not None:
+            totals = totals.filter(F.col("_p") > pane_index(since, self.step_s) - self.size_s // self.step_s)
+        totals = self.panes.replace(totals, batch_id)
+        if latest is None or latest == last:
+            return None
+        reached = totals.filter(F.col("_p") <= pane_index(until, self.step_s))
+        windows = windows_from_panes(reached, self.keys, self.size_s, self.step_s).filter(F.col("window_end") <= until)
+        return windows if since is None else windows.filter(F.col("window_end") > since)
+
+
+def rolling_means_stream(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,
                          communities: DataFrame, calls: DataFrame) -> None:
     """Run the rolling-means stream until caught up; closed windows go to ``out``."""
-    obs = observation_stream(file_stream(spark, landing, MESSAGE), communities, calls)
+    obs = observation_stream(messages, communities, calls).withColumnRenamed("name", "metric")
+    windows = OpenWindows(spark, f"{checkpoint}/windows", ["metric"], 86_400, 60, "value")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        emit_closed_means(spark, batch, batch_id, f"{checkpoint}/windows", out)
+        closing = windows.closing(batch, batch_id)
+        if closing is not None:
+            write_trigger(means_of(closing, ["metric"]).select(
+                "metric", "window_start", "window_end", F.col("mean").alias("average_1h"), "n_obs",
+                epoch_ns(F.col("window_end")).alias("timestamp")), out, batch_id)
         batch.unpersist()
 
     q = (obs.writeStream.foreachBatch(each).option("checkpointLocation", f"{checkpoint}/query")
@@ -219,6 +217,10 @@ def score_stream(spark: SparkSession, stream: DataFrame, communities: DataFrame,
         posts = filters.tracked(ingest.parse_posts(batch.dropDuplicates(["msg_id"])), communities).persist()
         waiting, answered = read_if_exists(spark, f"{out}/waiting"), read_if_exists(spark, f"{out}/replies")
         if waiting is not None:
+            for done, key in (("scored", "msg_id"), ("quarantine", "call_id")):
+                settled = read_if_exists(spark, f"{out}/{done}")
+                if settled is not None:
+                    waiting = waiting.join(settled.select(F.col(key).alias("msg_id")), "msg_id", "left_anti")
             posts = posts.unionByName(waiting.select(*posts.columns)).dropDuplicates(["msg_id"]).persist()
         todo = posts if answered is None else posts.join(answered.select("msg_id"), "msg_id", "left_anti")
         folder = f"{out}/answers/batch={batch_id:08d}"
@@ -246,7 +248,7 @@ def score_stream(spark: SparkSession, stream: DataFrame, communities: DataFrame,
 # --- fan-out ---------------------------------------------------------------------------
 
 
-def fan_out(spark: SparkSession, landing: str, out: str, checkpoint: str, communities: DataFrame,
+def fan_out(messages: DataFrame, out: str, checkpoint: str, communities: DataFrame,
             calls: DataFrame, label_calls: DataFrame) -> None:
     """One message stream to three independent sinks, each with its own checkpoint.
 
@@ -256,7 +258,7 @@ def fan_out(spark: SparkSession, landing: str, out: str, checkpoint: str, commun
     """
     def scored_sink(batch: DataFrame, batch_id: int) -> None:
         posts = filters.tracked(ingest.parse_posts(batch.dropDuplicates(["msg_id"])), communities)
-        append_unseen(score_posts(posts, calls), f"{out}/scored", ["msg_id"])
+        append_unseen(with_scores(posts, calls), f"{out}/scored", ["msg_id"])
 
     def classified_sink(batch: DataFrame, batch_id: int) -> None:
         posts = filters.drop_community(
@@ -275,12 +277,12 @@ def fan_out(spark: SparkSession, landing: str, out: str, checkpoint: str, commun
 
     queries = []
     for name, fn in (("scored", scored_sink), ("classified", classified_sink), ("archive", archive_sink)):
-        queries.append(file_stream(spark, landing, MESSAGE).writeStream.foreachBatch(fn)
+        queries.append(messages.writeStream.foreachBatch(fn)
                        .option("checkpointLocation", f"{checkpoint}/{name}")
                        .trigger(availableNow=True).start())
     _run(*queries)
 
 
 __all__ = ["ingest_stream", "term_counts_stream", "rolling_means_stream", "fan_out",
-           "emit_closed_means", "emit_closed_windows", "score_stream", "term_stream", "observation_stream",
+           "OpenWindows", "score_stream", "term_stream", "observation_stream",
            "read_if_exists"]

@@ -50,3 +50,30 @@ def append_unseen(batch: DataFrame, path: str, keys: list[str], partition_by: li
 def write_trigger(batch: DataFrame, path: str, batch_id: int) -> None:
     """Write one trigger's rows to ``path/batch=<id>``, replacing an earlier attempt."""
     batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:08d}")
+
+
+class TriggerTable:
+    """A table of which each trigger writes its own version and reads that of the trigger before.
+
+    Versions that no repeated trigger can need any more are removed, if this run wrote them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path, self.written = spark, path, set()
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id:08d}"
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """What the trigger before left, or None for the first trigger."""
+        return self.spark.read.parquet(self._folder(batch_id - 1)) if batch_id else None
+
+    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the version of a trigger and read it back."""
+        write_trigger(rows, self.path, batch_id)
+        self.written.add(batch_id)
+        for old in [b for b in self.written if b < batch_id - 1]:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder(old))
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self.written.discard(old)
+        return self.spark.read.schema(rows.schema).parquet(self._folder(batch_id))

@@ -62,8 +62,8 @@ def test_rolling_stream_matches_trigger_simulation_and_restart(spark, root):
     w = _work()
     communities = read_table(spark, root, "communities")
     calls = streams._usable_calls(spark, root, f"{w}/calls")
-    streams._land(spark, root, f"{w}/landing")
-    jobs.rolling_means_stream(spark, f"{w}/landing", f"{w}/out", f"{w}/ck", communities, calls)
+    messages = streams.landed(spark, root, f"{w}/landing").stream()
+    jobs.rolling_means_stream(spark, messages, f"{w}/out", f"{w}/ck", communities, calls)
     got = spark.read.parquet(f"{w}/out").select("metric", "window_end", "average_1h", "n_obs")
 
     obs = common.confident(spark, root).join(_slices(spark, f"{w}/landing"), "msg_id")
@@ -85,9 +85,9 @@ def test_rolling_stream_matches_trigger_simulation_and_restart(spark, root):
 
 def test_term_count_stream_matches_trigger_simulation(spark, root):
     w = _work()
-    streams._land(spark, root, f"{w}/landing")
+    messages = streams.landed(spark, root, f"{w}/landing").stream()
     label_calls = streams._label_calls(spark, root, f"{w}/label_calls")
-    jobs.term_counts_stream(spark, f"{w}/landing", f"{w}/out", f"{w}/ck",
+    jobs.term_counts_stream(spark, messages, f"{w}/out", f"{w}/ck",
                             read_table(spark, root, "communities"), label_calls,
                             read_table(spark, root, "pos_lexicon"), read_table(spark, root, "stop_words"))
     got = spark.read.parquet(f"{w}/out/counts").select("word", "party", "window_start", "count")
@@ -116,3 +116,20 @@ def test_stream_scoring_scores_each_message_once(spark, root):
     tracked = common.tracked(spark, root)
     assert scored.count() == tracked.count()
     assert scored.select("msg_id").distinct().count() == scored.count()
+
+
+def test_window_state_follows_open_windows_not_the_stream(spark, tmp_path):
+    """Made-up rows, one per minute over 40 triggers of an hour, with hourly windows of five minutes' step."""
+    from ballotlens.session import prepare
+    prepare(spark)
+    windows, totals, held = jobs.OpenWindows(spark, str(tmp_path), ["k"], 3_600, 300), {}, []
+    for trigger in range(40):
+        minutes = spark.range(60 * trigger, 60 * trigger + 60)
+        rows = minutes.select(F.lit("a").alias("k"), F.timestamp_seconds(F.col("id") * 60).alias("event_time"))
+        for attempt in range(2 if trigger in (0, 7, 39) else 1):  # a repeated trigger changes nothing
+            closing = {r.window_end: r._c for r in windows.closing(rows, trigger).collect()}
+        assert not closing.keys() & totals.keys()
+        totals |= closing
+        held.append(spark.read.parquet(f"{tmp_path}/panes/batch={trigger:08d}").count())
+    assert max(held) <= 3 * 12 and len(os.listdir(tmp_path / "panes")) == 2
+    assert len(totals) == 40 * 12 - 1 and list(totals.values())[11:] == [60] * (len(totals) - 11)
