@@ -22,16 +22,19 @@ def catalogue() -> dict[str, Job]:
         sentiment: ["parse_model_replies", "quarantine_bad_replies", "reply_quality", "score_posts",
                     "confident_observations", "rolling_sentiment", "rolling_sentiment_by_community",
                     "sentiment_trend_24h", "sentiment_trend_7d", "store_rolling_means",
-                    "line_protocol_rolling_means", "backfill_rolling_sentiment", "daily_sentiment_by_label"],
+                    "line_protocol_rolling_means", "backfill_rolling_sentiment", "daily_sentiment_by_label",
+                    "community_sentiment_trend_24h"],
         terms: ["classify_posts", "labelled_posts", "offline_party_labels", "tag_tokens", "entity_terms",
                 "content_terms", "post_terms", "term_counts", "peak_terms", "top_terms_24h", "top_terms_7d",
                 "term_shares", "active_labels", "store_term_counts", "line_protocol_term_counts",
-                "encode_term_messages", "approx_top_terms"],
+                "encode_term_messages", "approx_top_terms",
+                "rising_terms", "posts_behind_top_terms"],
         labels: ["annotation_consensus", "label_model_agreement", "train_party_classifier"],
         models: ["sentiment_prompts", "offline_sentiment_scores", "llm_sentiment_scores", "zero_shot_party",
                  "stream_score_posts"],
         measurements: ["refresh_dashboard", "update_rolling_means"],
-        reactions: ["distinctive_terms", "hourly_reaction", "term_sentiment", "unscored_posts"],
+        reactions: ["distinctive_terms", "hourly_reaction", "term_sentiment", "unscored_posts",
+                    "returning_authors"],
         tagging: ["train_pos_tagger", "tag_tokens_with_tagger", "tagger_agreement"],
         streams: ["stream_ingest_posts", "stream_term_counts", "stream_rolling_sentiment",
                   "restart_rolling_sentiment", "stream_fan_out"],

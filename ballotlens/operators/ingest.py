@@ -86,12 +86,6 @@ def quarantine_payloads(messages: DataFrame) -> DataFrame:
             .select("msg_id", F.col("_reason").alias("reason"), "payload", "landed_at"))
 
 
-def ingest(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(posts, quarantine) from raw landed messages, repeated deliveries removed."""
-    unique = unique_messages(messages)
-    return parse_posts(unique), quarantine_payloads(unique)
-
-
 def posts_with_landing(messages: DataFrame) -> DataFrame:
     """Posts plus the message's ``landed_at``, for ordering by arrival."""
     unique = unique_messages(messages.select("msg_id", "payload", "msg_time", "landed_at"))
@@ -163,5 +157,5 @@ def late_messages(posts: DataFrame, grace_seconds: int = 60, blocks: int | None
                     .cast("long").alias("behind")))
 
 
-__all__ = ["ingest", "parse_posts", "quarantine_payloads", "unique_messages",
+__all__ = ["parse_posts", "quarantine_payloads", "unique_messages",
            "latest_versions", "late_messages", "posts_with_landing", "POSTS_COLUMNS"]

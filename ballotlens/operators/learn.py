@@ -74,9 +74,3 @@ def predict(model: PipelineModel, texts: DataFrame, candidates: list[tuple[str,
     return (out.withColumn("party", F.element_at(F.array(*[F.lit(x) for x in labels]),
                                                  F.col("prediction").cast("int") + 1))
             .withColumn("p_party", F.element_at(probs, F.col("prediction").cast("int") + 1)))
-
-
-def accuracy(predicted: DataFrame, truth_col: str = "truth") -> DataFrame:
-    """Accuracy of ``party`` against ``truth_col`` and of always answering the majority."""
-    return predicted.agg(F.avg(F.when(F.col("party") == F.col(truth_col), 1.0).otherwise(0.0))
-                         .alias("accuracy"), F.count("*").alias("n"))

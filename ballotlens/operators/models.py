@@ -27,6 +27,9 @@ from ballotlens.operators.classify import alias_hits
 
 Candidate = tuple[str, list[str], list[str]]
 
+# Posts asked together; if one call fails, so many are repeated at most.
+GROUP_CALLS = 20
+
 # Cue words of the offline scorer (lower case).
 POSITIVE = ["wins", "won", "leads", "surges", "gains", "praised", "backs", "strong", "support", "rally"]
 NEGATIVE = ["loses", "lost", "trails", "slams", "falls", "scandal", "rejects", "weak", "attack", "drops"]
@@ -38,10 +41,11 @@ def prompt(title: Column, candidates: list[Candidate]) -> Column:
     """The request sent to the sentiment model for one title (a null title reads as empty)."""
     labels = ", ".join(c[0] for c in candidates)
     keys = ", ".join(k for c in candidates for k in c[2])
-    head = ("Rate the text below for each candidate: " + labels + ". "
-            "For each candidate give a sentiment score from -1 (very negative) to 1 (very positive) "
-            "and a chance of winning from -1 to 1. Reply with JSON only, one object with the keys "
-            + keys + " and confidence, where confidence from 0 to 1 says how sure you are.\n\nText: ")
+    head = ("You will read the title of a forum post. Judge it for each of these candidates: " + labels + ". "
+            "First, how it speaks of the candidate: 1 is full praise, 0 neither praise nor blame, -1 open hostility. "
+            "Second, what it suggests about the election: 1 means the candidate is sure to win, -1 sure to lose. "
+            "Answer with one JSON object and no other text. Its keys are " + keys + " and confidence; "
+            "confidence is your certainty, from 0 to 1.\n\nText: ")
     return F.concat(F.lit(head), F.coalesce(title, F.lit("")))
 
 
@@ -120,8 +124,8 @@ def call_model(prompts: DataFrame, client_factory: Callable[[], Callable[[list[s
     """Replies of the hosted model: input ``msg_id, prompt``; output ``msg_id, prompt, reply``.
 
     ``concurrency`` caps the number of partitions, hence of simultaneous callers.
-    When a batch of calls fails, its posts are asked one by one, so that only the
-    posts whose own call fails get a null reply.
+    Posts are asked in small groups. When the calls of a group fail, its posts are asked one
+    by one, so that only posts whose own call fails get a null reply and few calls are repeated.
     """
     if concurrency:
         prompts = prompts.repartition(concurrency)
@@ -135,7 +139,8 @@ def call_model(prompts: DataFrame, client_factory: Callable[[], Callable[[list[s
     def run(batches):
         client = client_factory()
         for pdf in batches:
-            replies = ask(client, pdf["prompt"].fillna("").tolist()) if len(pdf) else []
+            asked = pdf["prompt"].fillna("").tolist()
+            replies = [reply for k in range(0, len(asked), GROUP_CALLS) for reply in ask(client, asked[k: k + GROUP_CALLS])]
             yield pd.DataFrame({"msg_id": pdf["msg_id"], "prompt": pdf["prompt"], "reply": replies})
 
     return prompts.mapInPandas(run, "msg_id long, prompt string, reply string")

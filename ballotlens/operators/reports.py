@@ -57,6 +57,24 @@ def top_terms(peaks: DataFrame, k: int = TOP_K) -> DataFrame:
             .select("party", F.col("rank").cast("int").alias("rank"), "word", "max"))
 
 
+def rising_terms(counts: DataFrame, as_of, k: int = TOP_K) -> DataFrame:
+    """Per party, the ``k`` words whose count in the hour to ``as_of`` rose most over the hour before."""
+    at = lambda hours: F.col("window_end") == F.lit(period_bounds(as_of, timedelta(hours=hours))[0]).cast("timestamp")
+    total = lambda hours: F.coalesce(F.sum(F.when(at(hours), F.col("count"))), F.lit(0))
+    found = (counts.filter(at(0) | at(1)).groupBy("party", "word").agg(total(0).alias("latest"), total(1).alias("previous"))
+             .withColumn("rise", F.col("latest") - F.col("previous")).filter(F.col("rise") > 0))
+    rank = F.row_number().over(Window.partitionBy("party").orderBy(F.desc("rise"), "word"))
+    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("party", "rank", "word", "latest", "previous", "rise")
+
+
+def busiest_hours(counts: DataFrame, top: DataFrame, as_of, period: timedelta) -> DataFrame:
+    """The top terms with the start of the window in which each was counted most, the earliest of equals."""
+    busiest = F.max_by("window_start", F.struct("count", -F.unix_micros("window_start")))
+    hours = (lookback(counts, "window_start", as_of, period).join(top.select("party", "word"), ["party", "word"], "left_semi")
+             .groupBy("party", "word").agg(busiest.alias("window_start")))
+    return top.select("party", "rank", "word").join(hours, ["party", "word"])
+
+
 def term_shares(top: DataFrame) -> DataFrame:
     """Each top term's share of its party's top-k total."""
     w = Window.partitionBy("party")

@@ -14,6 +14,7 @@ from ballotlens.session import work_dir
 from ballotlens.sources.tables import read_table, spread
 
 HOUR_SECONDS = 3_600
+ELECTION_NIGHT = "2026-11-03 00:00:00"
 
 
 def typical_terms(found: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -86,6 +87,29 @@ def unscored_posts(spark: SparkSession, root: str) -> DataFrame:
         "msg_id", "post_id", "title", "msg_time", F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_reason", "last_requested")
 
 
+def author_shift(obs: DataFrame, event: str) -> DataFrame:
+    """Per metric, the mean value before and after an event, among returning authors and overall.
+
+    ``obs`` holds ``author``, ``event_time``, ``name`` and ``value``. A returning author has
+    observations of the metric in both periods, and weighs the same however many there are.
+    Deleted accounts, all named 'None', are no returning author.
+    """
+    before = F.col("event_time") < F.lit(event).cast("timestamp")
+    sums = [F.sum(F.when(side, F.col("value"))).alias(f"s_{name}") for name, side in (("before", before), ("after", ~before))]
+    counts = [F.count_if(side).alias(f"n_{name}") for name, side in (("before", before), ("after", ~before))]
+    people = obs.groupBy(F.col("name").alias("metric"), "author").agg(*sums, *counts)
+    back = (F.col("author") != "None") & (F.col("n_before") > 0) & (F.col("n_after") > 0)
+    own = lambda side: F.avg(F.when(back, F.col(f"s_{side}") / F.col(f"n_{side}"))).alias(f"own_{side}")
+    everyone = lambda side: F.try_divide(F.sum(f"s_{side}"), F.sum(f"n_{side}")).alias(f"all_{side}")
+    return people.groupBy("metric").agg(F.count_if(back).alias("authors"), own("before"), own("after"), everyone("before"), everyone("after"))
+
+
+def returning_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment before and after election night among authors seen in both periods, beside everyone's."""
+    authors = common.posts(spark, root).select("msg_id", "author")
+    return author_shift(common.confident(spark, root).join(authors, "msg_id"), ELECTION_NIGHT)
+
+
 # --- the same results in SQL ------------------------------------------------------
 
 DISTINCTIVE_TERMS_SQL = "WITH " + terms.TERMS_CTE + """,
@@ -134,3 +158,20 @@ FROM tracked t LEFT JOIN judged_replies r USING (msg_id)
 WHERE t.msg_id NOT IN (SELECT msg_id FROM judged_replies WHERE reason IS NULL)
 GROUP BY t.msg_id, t.post_id, t.title, t.msg_time
 """
+
+RETURNING_AUTHORS_SQL = "WITH " + OBSERVATIONS_CTE + f""",
+seen AS (
+  SELECT o.name AS metric, p.author, o.value, o.event_time < TIMESTAMP '{ELECTION_NIGHT}' AS early
+  FROM obs o JOIN posts p USING (msg_id)
+),
+people AS (
+  SELECT metric, author, avg(value) FILTER (early) AS own_before, avg(value) FILTER (NOT early) AS own_after
+  FROM seen WHERE author <> 'None' GROUP BY metric, author
+  HAVING own_before IS NOT NULL AND own_after IS NOT NULL
+)
+SELECT s.metric, (SELECT count(*) FROM people p WHERE p.metric = s.metric) AS authors,
+       (SELECT avg(own_before) FROM people p WHERE p.metric = s.metric) AS own_before,
+       (SELECT avg(own_after) FROM people p WHERE p.metric = s.metric) AS own_after,
+       avg(value) FILTER (early) AS all_before, avg(value) FILTER (NOT early) AS all_after
+FROM seen s GROUP BY s.metric
+"""

@@ -119,6 +119,14 @@ def rolling_sentiment_by_community(spark: SparkSession, root: str) -> DataFrame:
         "community", "metric", "window_end", "average_1h", "n_obs")
 
 
+def community_sentiment_trend_24h(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling means of the 24 hours to the report time, kept apart per tracked community and in order."""
+    ends = period_bounds(AS_OF, timedelta(hours=24))
+    obs = common.confident(spark, root, keep=["community"], span=reach(ends, timedelta(seconds=DAY)))
+    means = rolling_means(obs.withColumn("community", F.lower("community")), keys=["community"], ends=ends)
+    return means.select("community", F.col("window_end").alias("time"), "metric", "average_1h").orderBy("community", "time", "metric")
+
+
 def reach(ends: tuple[str, str], size: timedelta) -> tuple[str, str]:
     """Event times that can fall in a window of ``size`` ending in ``(lo, hi]``."""
     lo, hi = ends
@@ -315,6 +323,12 @@ SELECT lower(community) AS community, name AS metric,
 FROM expanded GROUP BY lower(community), name, end_minute
 """
 
+COMMUNITY_SENTIMENT_TREND_24H_SQL = f"""
+SELECT community, window_end AS time, metric, average_1h FROM ({ROLLING_SENTIMENT_BY_COMMUNITY_SQL})
+WHERE window_end > TIMESTAMP '2026-11-03 00:00:00' AND window_end <= TIMESTAMP '2026-11-04 00:00:00'
+ORDER BY community, time, metric
+"""
+
 SENTIMENT_TREND_24H_SQL = "WITH " + ROLLING_CTE + """
 SELECT make_timestamp(CAST(end_minute * 60000000 AS BIGINT)) AS time, name AS metric,
        avg(value) AS average_1h

@@ -136,6 +136,31 @@ def peak_terms(spark: SparkSession, root: str, period: timedelta = timedelta(hou
     return reports.peak_terms(_start_bounded_counts(spark, root, period, as_of), as_of, period)
 
 
+def rising_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Per candidate, the 20 terms whose count in the last hour rose most over the hour before."""
+    ends = reports.period_bounds(AS_OF, timedelta(hours=1, minutes=5))
+    span = (reports.period_bounds(AS_OF, timedelta(hours=3))[0], AS_OF)
+    return reports.rising_terms(window_counts(terms(spark, root, span), ends=ends), AS_OF)
+
+
+def posts_behind_top_terms(spark: SparkSession, root: str) -> DataFrame:
+    """For each top term of the last 24 hours, the posts that used it in its busiest hour."""
+    day, hour = timedelta(hours=24), F.expr("INTERVAL 1 HOUR")
+    out = work_dir(spark, "top-term-posts")
+    _start_bounded_counts(spark, root, day, AS_OF).write.parquet(f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    top = reports.busiest_hours(counts, reports.top_terms(reports.peak_terms(counts, AS_OF, day)), AS_OF, day)
+    # Windows start in the day before the report and last an hour.
+    span = (reports.period_bounds(AS_OF, day)[0], (datetime.fromisoformat(AS_OF) + timedelta(hours=2)).isoformat(sep=" "))
+    used = terms(spark, root, span).select("msg_id", "word", "party", "event_time")
+    # 20 terms per candidate.
+    uses = (used.join(F.broadcast(top), ["party", "word"])
+            .filter((F.col("event_time") >= F.col("window_start")) & (F.col("event_time") < F.col("window_start") + hour))
+            .groupBy("party", "rank", "word", "window_start", "msg_id").agg(F.count("*").alias("uses")))
+    posts = common.posts(spark, root, span).select("msg_id", "title", "url")
+    return uses.join(posts, "msg_id").select("party", "rank", "word", "window_start", "msg_id", "title", "url", "uses")
+
+
 def top_terms_24h(spark: SparkSession, root: str) -> DataFrame:
     """Per candidate, the 20 terms with the highest one-hour peak in the last 24 hours."""
     return reports.top_terms(peak_terms(spark, root, timedelta(hours=24)))
@@ -285,6 +310,28 @@ TOP_TERMS_7D_SQL = _peaks_sql("7 DAY") + "SELECT party, rank, word, max FROM top
 TERM_SHARES_SQL = _peaks_sql("24 HOUR") + \
     "SELECT party, word, max, max / sum(max) OVER (PARTITION BY party) AS share FROM top"
 ACTIVE_LABELS_SQL = _peaks_sql("24 HOUR") + "SELECT DISTINCT party FROM peaks"
+RISING_TERMS_SQL = "WITH " + TERMS_CTE + """,
+hours AS (
+  SELECT party, word, coalesce(sum(count) FILTER (window_end = TIMESTAMP '2026-11-04 00:00:00'), 0) AS latest,
+         coalesce(sum(count) FILTER (window_end = TIMESTAMP '2026-11-03 23:00:00'), 0) AS previous
+  FROM counts GROUP BY party, word
+)
+SELECT party, CAST(row_number() OVER (PARTITION BY party ORDER BY latest - previous DESC, word) AS INTEGER) AS rank,
+       word, CAST(latest AS BIGINT) AS latest, CAST(previous AS BIGINT) AS previous, CAST(latest - previous AS BIGINT) AS rise
+FROM hours WHERE latest > previous QUALIFY rank <= 20
+"""
+POSTS_BEHIND_TOP_TERMS_SQL = _peaks_sql("24 HOUR") + """,
+busiest AS (
+  SELECT t.party, t.rank, t.word, c.window_start FROM top t JOIN counts c USING (party, word)
+  WHERE c.window_start > TIMESTAMP '2026-11-03 00:00:00' AND c.window_start <= TIMESTAMP '2026-11-04 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY t.party, t.word ORDER BY c.count DESC, c.window_start) = 1
+)
+SELECT b.party, b.rank, b.word, b.window_start, p.msg_id, p.title, p.url, count(*) AS uses
+FROM busiest b JOIN all_terms a ON a.party = b.party AND a.word = b.word
+  AND a.event_time >= b.window_start AND a.event_time < b.window_start + INTERVAL 1 HOUR
+JOIN posts p ON p.msg_id = a.msg_id
+GROUP BY ALL
+"""
 STORE_TERM_COUNTS_SQL = "WITH " + TERMS_CTE + """
 SELECT window_start AS time, word, party, count, timestamp, CAST(window_start AS DATE) AS date FROM counts
 """

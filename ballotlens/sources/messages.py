@@ -20,11 +20,6 @@ def encode(columns: list[str | Column]) -> Column:
     return F.to_json(F.struct(*columns), _KEEP_NULLS)
 
 
-def to_messages(rows: DataFrame, key: Column, value_columns: list, event_time: Column) -> DataFrame:
-    return rows.select(key.alias("key"), encode(value_columns).alias("value"),
-                       event_time.alias("event_time"))
-
-
 def decode(messages: DataFrame, schema: T.StructType, value_col: str = "value") -> DataFrame:
     """Parse the value of each message against a declared schema."""
     return messages.withColumn("_r", F.from_json(F.col(value_col), schema)).select("*", "_r.*").drop("_r")

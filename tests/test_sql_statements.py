@@ -60,10 +60,14 @@ CASES = [
     ("hourly_reaction", reactions.hourly_reaction, reactions.HOURLY_REACTION_SQL),
     ("term_sentiment", reactions.term_sentiment, reactions.TERM_SENTIMENT_SQL),
     ("unscored_posts", reactions.unscored_posts, reactions.UNSCORED_POSTS_SQL),
+    ("community_sentiment_trend_24h", sentiment.community_sentiment_trend_24h, sentiment.COMMUNITY_SENTIMENT_TREND_24H_SQL),
+    ("rising_terms", terms.rising_terms, terms.RISING_TERMS_SQL),
+    ("posts_behind_top_terms", terms.posts_behind_top_terms, terms.POSTS_BEHIND_TOP_TERMS_SQL),
+    ("returning_authors", reactions.returning_authors, reactions.RETURNING_AUTHORS_SQL),
     ("label_model_agreement", labels.label_model_agreement, labels.LABEL_MODEL_AGREEMENT_SQL),
 ]
 
-ORDERED = {"sentiment_trend_24h", "sentiment_trend_7d"}
+ORDERED = {"sentiment_trend_24h", "sentiment_trend_7d", "community_sentiment_trend_24h"}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
