@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at a time: bounds the memory of a task, whatever the length of a text.
-PIECE_BYTES = 4 << 20
-CHUNK_BYTES = 1 << 20
+PIECE_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
