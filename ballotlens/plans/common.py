@@ -41,8 +41,10 @@ def posts(spark: SparkSession, root: str, span: Span = None) -> DataFrame:
     return ingest.parse_posts(unique)
 
 
-def tracked(spark: SparkSession, root: str, span: Span = None) -> DataFrame:
-    return filters.tracked(posts(spark, root, span), read_table(spark, root, "communities"))
+def tracked(spark: SparkSession, root: str, span: Span = None, among: DataFrame | None = None) -> DataFrame:
+    """Posts of subscribed communities; here and below, ``among`` names the typed posts to take instead of all."""
+    among = posts(spark, root, span) if among is None else among
+    return filters.tracked(among, read_table(spark, root, "communities"))
 
 
 def candidates(spark: SparkSession, root: str) -> list[tuple[str, list[str], list[str]]]:
@@ -56,29 +58,31 @@ def labels(spark: SparkSession, root: str) -> list[str]:
     return [c[0] for c in candidates(spark, root)] + [NO_LABEL]
 
 
-def scored(spark: SparkSession, root: str, span: Span = None) -> DataFrame:
+def scored(spark: SparkSession, root: str, span: Span = None, among: DataFrame | None = None) -> DataFrame:
     replies = spread(read_table(spark, root, "model_replies")
                      .select("call_id", "msg_id", "requested_at", "reply"))
-    return score_posts(tracked(spark, root, span), parse_replies(replies))
+    if among is not None:
+        replies = replies.join(among.select("msg_id"), "msg_id", "left_semi")
+    return score_posts(tracked(spark, root, span, among), parse_replies(replies))
 
 
 def confident(spark: SparkSession, root: str, keep: list[str] | None = None,
-              span: Span = None) -> DataFrame:
-    return observations(scored(spark, root, span), keep=keep)
+              span: Span = None, among: DataFrame | None = None) -> DataFrame:
+    return observations(scored(spark, root, span, among), keep=keep)
 
 
-def classified(spark: SparkSession, root: str, span: Span = None) -> DataFrame:
+def classified(spark: SparkSession, root: str, span: Span = None, among: DataFrame | None = None) -> DataFrame:
     """Tracked posts outside the excluded community with their label-model party."""
     label_scores = read_table(spark, root, "label_scores").select(
         "call_id", "msg_id", "labels", "scores", "scored_at")
-    return classify(filters.drop_community(tracked(spark, root, span)), label_scores)
+    return classify(filters.drop_community(tracked(spark, root, span, among)), label_scores)
 
 
-def labelled(spark: SparkSession, root: str, span: Span = None) -> DataFrame:
-    return classified(spark, root, span).filter(F.col("party") != F.lit(NO_LABEL))
+def labelled(spark: SparkSession, root: str, span: Span = None, among: DataFrame | None = None) -> DataFrame:
+    return classified(spark, root, span, among).filter(F.col("party") != F.lit(NO_LABEL))
 
 
-def tagged(spark: SparkSession, root: str, span: Span = None) -> DataFrame:
+def tagged(spark: SparkSession, root: str, span: Span = None, among: DataFrame | None = None) -> DataFrame:
     """Labelled posts with ``tokens`` and ``tags`` arrays."""
     lex = read_table(spark, root, "pos_lexicon")
-    return with_tags(labelled(spark, root, span).select("msg_id", "msg_time", "text", "party"), lex)
+    return with_tags(labelled(spark, root, span, among).select("msg_id", "msg_time", "text", "party"), lex)

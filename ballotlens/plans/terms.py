@@ -78,8 +78,8 @@ def content_terms(spark: SparkSession, root: str) -> DataFrame:
         "msg_id", F.col("position").cast("int").alias("position"), "word", "party", "event_time")
 
 
-def terms(spark: SparkSession, root: str, span=None) -> DataFrame:
-    return T.post_terms(common.tagged(spark, root, span), read_table(spark, root, "stop_words"))
+def terms(spark: SparkSession, root: str, span=None, among: DataFrame | None = None) -> DataFrame:
+    return T.post_terms(common.tagged(spark, root, span, among), read_table(spark, root, "stop_words"))
 
 
 def post_terms(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from ballotlens.plans import labels, measurements, posts, reactions, sentiment, terms
+from ballotlens.plans import labels, measurements, posts, reactions, removal, sentiment, terms
 from tests.compare import assert_same, assert_same_in_duckdb, duck
 from tests.conftest import data_dir
 
@@ -64,6 +64,7 @@ CASES = [
     ("rising_terms", terms.rising_terms, terms.RISING_TERMS_SQL),
     ("posts_behind_top_terms", terms.posts_behind_top_terms, terms.POSTS_BEHIND_TOP_TERMS_SQL),
     ("returning_authors", reactions.returning_authors, reactions.RETURNING_AUTHORS_SQL),
+    ("remove_author", removal.remove_author, removal.REMOVE_AUTHOR_SQL),
     ("label_model_agreement", labels.label_model_agreement, labels.LABEL_MODEL_AGREEMENT_SQL),
 ]
 
