@@ -31,7 +31,7 @@ def catalogue() -> dict[str, Job]:
                 "rising_terms", "posts_behind_top_terms"],
         labels: ["annotation_consensus", "label_model_agreement", "train_party_classifier"],
         models: ["sentiment_prompts", "offline_sentiment_scores", "llm_sentiment_scores", "zero_shot_party",
-                 "stream_score_posts"],
+                 "stream_score_posts", "train_sentiment_model"],
         measurements: ["refresh_dashboard", "update_rolling_means"],
         reactions: ["distinctive_terms", "hourly_reaction", "term_sentiment", "unscored_posts",
                     "returning_authors"],

@@ -8,6 +8,7 @@ retried task never has to call the model again for aggregation.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +16,12 @@ from ballotlens.functions.labels import select_label
 from ballotlens.functions.text import post_text
 from ballotlens.operators import filters
 from ballotlens.operators.classify import default_zero_shot_model, zero_shot_scores
+from ballotlens.operators.learn import held_out
 from ballotlens.operators.models import call_model, offline_client, offline_scores, prompt
 from ballotlens.operators.replies import parse_replies, quarantine_replies
+from ballotlens.operators.title_scores import fit_scores, score_titles
 from ballotlens.plans import common
-from ballotlens.session import work_dir
+from ballotlens.session import publish, work_dir
 from ballotlens.streaming.jobs import score_stream
 from ballotlens.sources.landing import Replay
 from ballotlens.sources.tables import read_table
@@ -74,6 +77,42 @@ def zero_shot_party(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("party", select_label(F.col("labels"), F.col("scores"))))
 
 
+TITLE_MODEL = "title-sentiment-model"
+
+
+def held_out_error(scores: DataFrame, observed: DataFrame) -> DataFrame:
+    """Per metric, the squared error of scores on held-out posts, beside that of always answering the training mean."""
+    means = observed.where(~held_out(F.col("post_id"))).groupBy("metric").agg(F.avg("value").alias("mean"))
+    # One row per metric.
+    graded = observed.where(held_out(F.col("post_id"))).join(scores, ["msg_id", "metric"]).join(F.broadcast(means), "metric")
+    squared = lambda guess: F.avg((F.col(guess) - F.col("value")) ** 2)
+    return graded.groupBy("metric").agg(F.count("*").alias("n"), squared("score").alias("error"), squared("mean").alias("error_of_mean"))
+
+
+def train_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn the hosted model's scores from its past replies and score every tracked post from its title.
+
+    Posts whose id ends in a digit are held out. The model is kept for other jobs, with its
+    error on those posts.
+    """
+    known = common.candidates(spark, root)
+    aliases = [(label, names) for label, names, _ in known]
+    metrics = sorted({key for _, _, keys in known for key in keys})
+    out = work_dir(spark, TITLE_MODEL)
+    common.confident(spark, root, keep=["post_id", "title"]).select("msg_id", "post_id", "title", F.col("name").alias("metric"), "value") \
+        .write.parquet(f"{out}/observed")
+    observed = spark.read.parquet(f"{out}/observed")
+    fit_scores(observed.where(~held_out(F.col("post_id"))), metrics, aliases).write().save(f"{out}/model")
+    # The stored model carries no training summary, so it can be sent to executors.
+    model = PipelineModel.load(f"{out}/model")
+    score_titles(model, common.tracked(spark, root).select("msg_id", "title"), aliases).select("msg_id", "metric", "score").write.parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
+    held_out_error(scores, observed).write.json(f"{out}/error")
+    publish(spark, root, TITLE_MODEL, f"{out}/model")
+    publish(spark, root, f"{TITLE_MODEL}-error", f"{out}/error")
+    return scores
+
+
 def stream_score_posts(spark: SparkSession, root: str, client_factory=None) -> DataFrame:
     """Score each arriving tracked post with the sentiment model and publish scored posts.
 
