@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotlens.plans import labels, measurements, models, posts, reactions, removal, sentiment, streams, tagging, terms
+from ballotlens.plans import labels, measurements, models, posts, reactions, removal, sentiment, streams, tagging, terms, topics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def catalogue() -> dict[str, Job]:
     """Every job of the library, by name."""
-    modules = [posts, sentiment, terms, labels, models, measurements, reactions, removal, tagging, streams]
+    modules = [posts, sentiment, terms, labels, models, measurements, reactions, removal, topics, tagging, streams]
     names = {
         posts: ["ingest_posts", "quarantine_bad_payloads", "latest_posts", "tracked_posts",
                 "drop_excluded_community", "keyword_filter", "post_text", "publish_post_messages",
@@ -36,6 +36,7 @@ def catalogue() -> dict[str, Job]:
         reactions: ["distinctive_terms", "hourly_reaction", "term_sentiment", "unscored_posts",
                     "returning_authors"],
         removal: ["remove_author"],
+        topics: ["discover_topics"],
         tagging: ["train_pos_tagger", "tag_tokens_with_tagger", "tagger_agreement"],
         streams: ["stream_ingest_posts", "stream_term_counts", "stream_rolling_sentiment",
                   "restart_rolling_sentiment", "stream_fan_out"],
