@@ -13,6 +13,7 @@ from ballotlens.plans import terms
 
 JOBS = [
     terms.approx_top_terms,
+    terms.classify_posts,
 ]
 
 
