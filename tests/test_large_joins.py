@@ -9,11 +9,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from ballotlens.plans import terms
+from ballotlens.plans import sentiment, terms
 
 JOBS = [
     terms.approx_top_terms,
     terms.classify_posts,
+    sentiment.confident_observations,
 ]
 
 
