@@ -15,6 +15,7 @@ JOBS = [
     terms.approx_top_terms,
     terms.classify_posts,
     sentiment.confident_observations,
+    terms.content_terms,
 ]
 
 
