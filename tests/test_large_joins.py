@@ -16,6 +16,7 @@ JOBS = [
     terms.classify_posts,
     sentiment.confident_observations,
     terms.content_terms,
+    terms.entity_terms,
 ]
 
 
