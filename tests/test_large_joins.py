@@ -17,6 +17,7 @@ JOBS = [
     sentiment.confident_observations,
     terms.content_terms,
     terms.entity_terms,
+    terms.post_terms,
 ]
 
 
