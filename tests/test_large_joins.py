@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from ballotlens.plans import sentiment, terms
+from ballotlens.plans import reactions, sentiment, terms
 
 JOBS = [
     terms.approx_top_terms,
@@ -18,6 +18,7 @@ JOBS = [
     terms.content_terms,
     terms.entity_terms,
     terms.post_terms,
+    reactions.returning_authors,
 ]
 
 
