@@ -19,6 +19,7 @@ JOBS = [
     terms.entity_terms,
     terms.post_terms,
     reactions.returning_authors,
+    sentiment.rolling_sentiment,
 ]
 
 
