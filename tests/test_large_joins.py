@@ -20,6 +20,7 @@ JOBS = [
     terms.post_terms,
     reactions.returning_authors,
     sentiment.rolling_sentiment,
+    sentiment.score_posts,
 ]
 
 
