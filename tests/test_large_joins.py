@@ -21,6 +21,7 @@ JOBS = [
     reactions.returning_authors,
     sentiment.rolling_sentiment,
     sentiment.score_posts,
+    sentiment.store_rolling_means,
 ]
 
 
