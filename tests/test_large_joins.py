@@ -22,6 +22,7 @@ JOBS = [
     sentiment.rolling_sentiment,
     sentiment.score_posts,
     sentiment.store_rolling_means,
+    reactions.term_sentiment,
 ]
 
 
