@@ -24,7 +24,7 @@ from ballotlens.plans import common
 from ballotlens.session import publish, work_dir
 from ballotlens.streaming.jobs import score_stream
 from ballotlens.sources.landing import Replay
-from ballotlens.sources.tables import read_table
+from ballotlens.sources.tables import join_large, read_table
 
 
 def sentiment_prompts(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +62,7 @@ def llm_sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
     cands = common.candidates(spark, root)
     posts = common.tracked(spark, root)
     scored = score_with_model(spark, posts, cands, offline_client(cands), work_dir(spark, "llm-scores"))
-    return posts.select("msg_id", "post_id", "title").join(scored, "msg_id")
+    return join_large(posts.select("msg_id", "post_id", "title"), scored, "msg_id")
 
 
 def zero_shot_party(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +84,7 @@ def held_out_error(scores: DataFrame, observed: DataFrame) -> DataFrame:
     """Per metric, the squared error of scores on held-out posts, beside that of always answering the training mean."""
     means = observed.where(~held_out(F.col("post_id"))).groupBy("metric").agg(F.avg("value").alias("mean"))
     # One row per metric.
-    graded = observed.where(held_out(F.col("post_id"))).join(scores, ["msg_id", "metric"]).join(F.broadcast(means), "metric")
+    graded = join_large(observed.where(held_out(F.col("post_id"))), scores, ["msg_id", "metric"]).join(F.broadcast(means), "metric")
     squared = lambda guess: F.avg((F.col(guess) - F.col("value")) ** 2)
     return graded.groupBy("metric").agg(F.count("*").alias("n"), squared("score").alias("error"), squared("mean").alias("error_of_mean"))
 

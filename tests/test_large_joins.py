@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from ballotlens.plans import reactions, sentiment, terms
+from ballotlens.plans import models, reactions, sentiment, terms
 
 JOBS = [
     terms.approx_top_terms,
@@ -23,6 +23,7 @@ JOBS = [
     sentiment.score_posts,
     sentiment.store_rolling_means,
     reactions.term_sentiment,
+    models.train_sentiment_model,
 ]
 
 
