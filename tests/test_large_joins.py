@@ -24,6 +24,7 @@ JOBS = [
     sentiment.store_rolling_means,
     reactions.term_sentiment,
     models.train_sentiment_model,
+    terms.tag_tokens,
 ]
 
 
