@@ -22,7 +22,7 @@ from ballotlens.plans import common
 from ballotlens.plans.posts import VALID_POSTS_CTE
 from ballotlens.session import work_dir
 from ballotlens.sources import points as P
-from ballotlens.sources.tables import read_table, spread
+from ballotlens.sources.tables import join_large, read_table, spread
 
 DAY = 86_400
 MINUTE = 60
@@ -211,7 +211,7 @@ def daily_sentiment_by_label(spark: SparkSession, root: str) -> DataFrame:
     obs = common.confident(spark, root)
     parties = common.classified(spark, root).filter(F.col("party") != F.lit(NO_LABEL)) \
         .select("msg_id", "party")
-    return (obs.join(parties, "msg_id")
+    return (join_large(obs, parties, "msg_id")
             .groupBy(F.to_date("event_time").alias("day"), "party", F.col("name").alias("metric"))
             .agg(F.avg("value").alias("mean_value"), F.count("*").alias("n_obs")))
 

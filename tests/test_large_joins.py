@@ -25,6 +25,7 @@ JOBS = [
     reactions.term_sentiment,
     models.train_sentiment_model,
     terms.tag_tokens,
+    sentiment.daily_sentiment_by_label,
 ]
 
 
