@@ -26,6 +26,7 @@ JOBS = [
     models.train_sentiment_model,
     terms.tag_tokens,
     sentiment.daily_sentiment_by_label,
+    sentiment.backfill_rolling_sentiment,
 ]
 
 
