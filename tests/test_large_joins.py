@@ -27,6 +27,7 @@ JOBS = [
     terms.tag_tokens,
     sentiment.daily_sentiment_by_label,
     sentiment.backfill_rolling_sentiment,
+    reactions.hourly_reaction,
 ]
 
 
