@@ -28,6 +28,7 @@ JOBS = [
     sentiment.daily_sentiment_by_label,
     sentiment.backfill_rolling_sentiment,
     reactions.hourly_reaction,
+    reactions.distinctive_terms,
 ]
 
 
