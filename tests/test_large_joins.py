@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from ballotlens.plans import models, reactions, sentiment, terms
+from ballotlens.plans import measurements, models, reactions, sentiment, terms
 
 JOBS = [
     terms.approx_top_terms,
@@ -29,6 +29,7 @@ JOBS = [
     sentiment.backfill_rolling_sentiment,
     reactions.hourly_reaction,
     reactions.distinctive_terms,
+    measurements.refresh_dashboard,
 ]
 
 
