@@ -30,6 +30,7 @@ JOBS = [
     reactions.hourly_reaction,
     reactions.distinctive_terms,
     measurements.refresh_dashboard,
+    sentiment.line_protocol_rolling_means,
 ]
 
 
