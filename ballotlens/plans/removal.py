@@ -16,7 +16,7 @@ from ballotlens.operators.windows import sliding_count
 from ballotlens.plans import common, posts, sentiment, terms
 from ballotlens.session import publish, published, work_dir
 from ballotlens.sources import points as P
-from ballotlens.sources.tables import read_table
+from ballotlens.sources.tables import join_large, read_table
 
 AUTHOR = "roundup_bot"
 PENDING = "pending-removal"
@@ -90,7 +90,7 @@ def _archived_posts(spark: SparkSession, root: str, store: str, which: Column, d
     if dates is not None:
         landed = landed.where(F.to_date("msg_time").isin(dates))
     held = stored(spark, store, P.RAW_MEASUREMENT, dates).where(which).select(F.col("id").alias("post_id"), F.col("time").alias("msg_time"), "author")
-    return ingest.parse_posts(ingest.unique_messages(landed)).where(which).join(held, ["post_id", "msg_time", "author"], "left_semi")
+    return join_large(ingest.parse_posts(ingest.unique_messages(landed)).where(which), held, ["post_id", "msg_time", "author"], "left_semi")
 
 
 def _write_replacements(spark: SparkSession, root: str, store: str, author: str, folder: str) -> None:
@@ -120,9 +120,11 @@ def _write_replacements(spark: SparkSession, root: str, store: str, author: str,
         F.col("metric").alias("series"), F.col("window_end").alias("time"), F.col("average_1h").alias("after"))
     old_means = stored(spark, store, P.MEANS_MEASUREMENT, touched)
     old_counts = stored(spark, store, P.COUNTS_MEASUREMENT, dates[P.COUNTS_MEASUREMENT])
-    changed_means = (lost_means.join(old_means.select(F.col("metric").alias("series"), "time", F.col("average_1h").alias("before")), ["series", "time"])
-                     .join(left, ["series", "time"], "left").withColumn("word", F.lit("")))
-    changed_counts = (lost_counts.join(old_counts.select(F.col("party").alias("series"), "word", "time", F.col("count").cast("double").alias("before")), ["series", "word", "time"])
+    before_means = old_means.select(F.col("metric").alias("series"), "time", F.col("average_1h").alias("before"))
+    changed_means = (join_large(join_large(lost_means, before_means, ["series", "time"]), left, ["series", "time"], "left")
+                     .withColumn("word", F.lit("")))
+    before_counts = old_counts.select(F.col("party").alias("series"), "word", "time", F.col("count").cast("double").alias("before"))
+    changed_counts = (join_large(lost_counts, before_counts, ["series", "word", "time"])
                       .withColumn("after", F.nullif(F.col("before") - F.col("lost"), F.lit(0.0))))
     columns = ["series", "word", "time", "lost", "before", "after"]
     (changed_means.select(F.lit(P.MEANS_MEASUREMENT).alias("measurement"), *columns)
@@ -132,7 +134,7 @@ def _write_replacements(spark: SparkSession, root: str, store: str, author: str,
     for name, old, value, keys in ((P.MEANS_MEASUREMENT, old_means, "average_1h", {"series": "metric"}),
                                    (P.COUNTS_MEASUREMENT, old_counts, "count", {"series": "party", "word": "word"})):
         new = changes.where(F.col("measurement") == name).withColumnsRenamed(keys).select(*keys.values(), "time", "after", "changed")
-        kept = old.join(new, [*keys.values(), "time"], "left").where(F.col("changed").isNull() | F.col("after").isNotNull())
+        kept = join_large(old, new, [*keys.values(), "time"], "left").where(F.col("changed").isNull() | F.col("after").isNotNull())
         corrected = F.coalesce(F.col("after").cast(old.schema[value].dataType), F.col(value))
         kept.withColumn(value, corrected).select(*old.columns).write.parquet(f"{folder}/{name}")
     stored(spark, store, P.RAW_MEASUREMENT, dates[P.RAW_MEASUREMENT]).where(F.col("author") != author).write.parquet(f"{folder}/{P.RAW_MEASUREMENT}")

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from ballotlens.plans import measurements, models, reactions, sentiment, terms
+from ballotlens.plans import measurements, models, reactions, removal, sentiment, terms
 
 JOBS = [
     terms.approx_top_terms,
@@ -31,6 +31,7 @@ JOBS = [
     reactions.distinctive_terms,
     measurements.refresh_dashboard,
     sentiment.line_protocol_rolling_means,
+    removal.remove_author,
 ]
 
 
