@@ -32,6 +32,7 @@ JOBS = [
     measurements.refresh_dashboard,
     sentiment.line_protocol_rolling_means,
     removal.remove_author,
+    sentiment.rolling_sentiment_by_community,
 ]
 
 
