@@ -13,7 +13,7 @@ from ballotlens.operators.windows import panes, sliding_mean, windows_from_panes
 from ballotlens.plans import common, sentiment, terms
 from ballotlens.session import publish, published, work_dir
 from ballotlens.sources import points as P
-from ballotlens.sources.tables import read_table, spread
+from ballotlens.sources.tables import join_large, read_table, spread
 
 PERIODS = {"24 hours": timedelta(hours=24), "7 days": timedelta(days=7)}
 
@@ -62,7 +62,7 @@ def add_observations(spark: SparkSession, obs: DataFrame, store: str) -> DataFra
     batch = obs.withColumnRenamed("name", "metric").withColumn("date", F.to_date("event_time")).select(*columns)
     known = spark.read.schema(batch.schema).parquet(ledger) if P.exists(spark, ledger) else None
     if known is not None:
-        batch = batch.join(known.select("date", "msg_id"), ["date", "msg_id"], "left_anti").select(*columns)
+        batch = join_large(batch, known.select("date", "msg_id"), ["date", "msg_id"], "left_anti").select(*columns)
     batch.write.parquet(f"{scratch}/new")
     new = spark.read.schema(batch.schema).parquet(f"{scratch}/new")
 
@@ -75,7 +75,7 @@ def add_observations(spark: SparkSession, obs: DataFrame, store: str) -> DataFra
     if known is not None:
         everything = new.unionByName(_of_dates(known, touched + [day - timedelta(days=1) for day in days]))
     means = sliding_mean(everything, ["metric"], "event_time", "value", sentiment.DAY, sentiment.MINUTE)
-    changed = (means.join(gained, ["metric", "window_end"])
+    changed = (join_large(means, gained, ["metric", "window_end"])
                .select("metric", F.col("window_end").alias("time"), F.col("mean").alias("average_1h"),
                        (F.col("n_obs") - F.col("gained")).alias("n_before"), "n_obs"))
     changed.write.parquet(f"{scratch}/changed")
@@ -84,7 +84,7 @@ def add_observations(spark: SparkSession, obs: DataFrame, store: str) -> DataFra
     points = changed.select("time", "metric", "average_1h", "n_obs", F.to_date("time").alias("date"))
     if known is not None:
         before = _of_dates(P.read_points(spark, table), touched)
-        points = points.unionByName(before.join(changed.select("metric", "time"), ["metric", "time"], "left_anti").select(*points.columns))
+        points = points.unionByName(join_large(before, changed.select("metric", "time"), ["metric", "time"], "left_anti").select(*points.columns))
     points.write.parquet(f"{scratch}/points")
     P.write_points(spark.read.schema(points.schema).parquet(f"{scratch}/points"), table, mode="overwrite")
     P.write_points(new, ledger)

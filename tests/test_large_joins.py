@@ -33,6 +33,7 @@ JOBS = [
     sentiment.line_protocol_rolling_means,
     removal.remove_author,
     sentiment.rolling_sentiment_by_community,
+    measurements.update_rolling_means,
 ]
 
 
