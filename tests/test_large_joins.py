@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from ballotlens.plans import measurements, models, reactions, removal, sentiment, terms
+from ballotlens.plans import labels, measurements, models, reactions, removal, sentiment, terms
 
 JOBS = [
     terms.approx_top_terms,
@@ -34,6 +34,7 @@ JOBS = [
     removal.remove_author,
     sentiment.rolling_sentiment_by_community,
     measurements.update_rolling_means,
+    labels.train_party_classifier,
 ]
 
 
