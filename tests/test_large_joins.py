@@ -35,6 +35,7 @@ JOBS = [
     sentiment.rolling_sentiment_by_community,
     measurements.update_rolling_means,
     labels.train_party_classifier,
+    terms.labelled_posts,
 ]
 
 
