@@ -36,6 +36,7 @@ JOBS = [
     measurements.update_rolling_means,
     labels.train_party_classifier,
     terms.labelled_posts,
+    terms.encode_term_messages,
 ]
 
 
