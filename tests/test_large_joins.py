@@ -37,6 +37,7 @@ JOBS = [
     labels.train_party_classifier,
     terms.labelled_posts,
     terms.encode_term_messages,
+    terms.term_counts,
 ]
 
 
