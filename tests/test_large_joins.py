@@ -38,6 +38,7 @@ JOBS = [
     terms.labelled_posts,
     terms.encode_term_messages,
     terms.term_counts,
+    terms.store_term_counts,
 ]
 
 
