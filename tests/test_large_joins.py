@@ -39,6 +39,7 @@ JOBS = [
     terms.encode_term_messages,
     terms.term_counts,
     terms.store_term_counts,
+    terms.line_protocol_term_counts,
 ]
 
 
