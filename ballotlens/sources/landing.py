@@ -45,8 +45,8 @@ class Replay:
         try:
             for k in range(first, last):
                 rows = wanted.filter(F.col("_blk") == k).drop("_blk")
-                rows = rows.repartition(self.files) if self.files > 1 else rows.coalesce(1)
-                rows.write.mode("overwrite").parquet(f"{self.path}/slice={k:05d}")
+                # Not coalesced: one task would then read and slice the whole table.
+                rows.repartition(self.files).write.mode("overwrite").parquet(f"{self.path}/slice={k:05d}")
         finally:
             wanted.unpersist()
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ballotlens.sources.tables import join_large
 
 # Above this many partition values in one trigger, the stored side is not pre-pruned.
 MAX_PARTITIONS = 10_000
@@ -39,8 +40,9 @@ def append_unseen(batch: DataFrame, path: str, keys: list[str], partition_by: li
             touched = [r[0] for r in unique.select(partition_by[0]).distinct().limit(MAX_PARTITIONS + 1).collect()]
             if len(touched) <= MAX_PARTITIONS:
                 stored = stored.filter(F.col(partition_by[0]).isin(touched))
-        fresh = fresh.join(stored.select(*keys), keys, "left_anti")
-    writer = fresh.write.mode("append")
+        fresh = join_large(fresh, stored.select(*keys), keys, "left_anti")
+    # Else every task would add a file to each partition that it has a row of.
+    writer = fresh.hint("rebalance", *(partition_by or [])).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

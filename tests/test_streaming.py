@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ballotlens.plans import common, posts, sentiment, streams
 from ballotlens.sources.tables import read_table
 from ballotlens.streaming import jobs
+from ballotlens.streaming.sinks import append_unseen
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +134,12 @@ def test_window_state_follows_open_windows_not_the_stream(spark, tmp_path):
         held.append(spark.read.parquet(f"{tmp_path}/panes/batch={trigger:08d}").count())
     assert max(held) <= 3 * 12 and len(os.listdir(tmp_path / "panes")) == 2
     assert len(totals) == 40 * 12 - 1 and list(totals.values())[11:] == [60] * (len(totals) - 11)
+
+
+def test_a_trigger_adds_few_files_to_each_date(spark, tmp_path):
+    rows = spark.range(0, 2_000, 1, 16).select(F.col("id").alias("msg_id"), F.expr("date_add(DATE'2026-11-01', cast(id % 5 as int))").alias("date"))
+    for shift in (0, 1_000):
+        append_unseen(rows.select((F.col("msg_id") + shift).alias("msg_id"), "date"), f"{tmp_path}/rows", ["date", "msg_id"], ["date"])
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    assert stored.count() == stored.select("msg_id").distinct().count() == 3_000
+    assert len(list((tmp_path / "rows").rglob("*.parquet"))) <= 2 * 5
