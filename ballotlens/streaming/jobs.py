@@ -32,6 +32,7 @@ from ballotlens.operators.replies import observations, score_posts, with_scores
 from ballotlens.operators.terms import post_terms, with_tags
 from ballotlens.operators.windows import means_of, pane_index, panes, windows_from_panes
 from ballotlens.sources.messages import encode
+from ballotlens.sources.tables import join_large
 from ballotlens.streaming.sinks import TriggerTable, append_unseen, read_if_exists, write_trigger
 
 GRACE_S = 60
@@ -220,9 +221,9 @@ def score_stream(spark: SparkSession, stream: DataFrame, communities: DataFrame,
             for done, key in (("scored", "msg_id"), ("quarantine", "call_id")):
                 settled = read_if_exists(spark, f"{out}/{done}")
                 if settled is not None:
-                    waiting = waiting.join(settled.select(F.col(key).alias("msg_id")), "msg_id", "left_anti")
+                    waiting = join_large(waiting, settled.select(F.col(key).alias("msg_id")), "msg_id", "left_anti")
             posts = posts.unionByName(waiting.select(*posts.columns)).dropDuplicates(["msg_id"]).persist()
-        todo = posts if answered is None else posts.join(answered.select("msg_id"), "msg_id", "left_anti")
+        todo = posts if answered is None else join_large(posts, answered.select("msg_id"), "msg_id", "left_anti")
         folder = f"{out}/answers/batch={batch_id:08d}"
         earlier = read_if_exists(spark, folder)
         if earlier is not None:
@@ -233,7 +234,7 @@ def score_stream(spark: SparkSession, stream: DataFrame, communities: DataFrame,
         append_unseen(posts.join(answers.filter("reply is null").select("msg_id"), "msg_id", "left_semi"),
                       f"{out}/waiting", ["msg_id"])
         append_unseen(answers.filter("reply is not null"), f"{out}/replies", ["msg_id"])
-        replies = spark.read.parquet(f"{out}/replies").join(posts.select("msg_id"), "msg_id", "left_semi") \
+        replies = join_large(spark.read.parquet(f"{out}/replies"), posts.select("msg_id"), "msg_id", "left_semi") \
             .select(F.col("msg_id").alias("call_id"), "msg_id", "requested_at", "reply")
         append_unseen(quarantine_replies(replies), f"{out}/quarantine", ["call_id"])
         scored = score_posts(posts, parse_replies(replies))
