@@ -39,9 +39,7 @@ def _usable_calls(spark: SparkSession, root: str, path: str) -> DataFrame:
 
 
 def _label_calls(spark: SparkSession, root: str, path: str) -> DataFrame:
-    calls = latest_label_call(read_table(spark, root, "label_scores"))
-    scored_at = read_table(spark, root, "label_scores").select("call_id", "scored_at")
-    return _store(calls.join(scored_at, "call_id"), path)
+    return _store(latest_label_call(read_table(spark, root, "label_scores")), path)
 
 
 def stream_ingest_posts(spark: SparkSession, root: str) -> DataFrame:

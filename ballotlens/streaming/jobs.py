@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ballotlens.functions.time import epoch_ns
 from ballotlens.operators import filters, ingest
-from ballotlens.operators.classify import classify
+from ballotlens.operators.classify import with_labels
 from ballotlens.operators.replies import observations, score_posts, with_scores
 from ballotlens.operators.terms import post_terms, with_tags
 from ballotlens.operators.windows import means_of, pane_index, panes, windows_from_panes
@@ -83,7 +83,7 @@ def term_stream(stream: DataFrame, communities: DataFrame, label_calls: DataFram
     ``label_calls`` holds the label model's latest call per message.
     """
     posts = filters.drop_community(filters.tracked(unique_posts(stream), communities))
-    labelled = (classify(posts, label_calls).filter(F.col("party") != "N/A")
+    labelled = (with_labels(posts, label_calls).filter(F.col("party") != "N/A")
                 .select("msg_id", "msg_time", "text", "party"))
     return post_terms(with_tags(labelled, lexicon), stop_words)
 
@@ -264,8 +264,8 @@ def fan_out(messages: DataFrame, out: str, checkpoint: str, communities: DataFra
     def classified_sink(batch: DataFrame, batch_id: int) -> None:
         posts = filters.drop_community(
             filters.tracked(ingest.parse_posts(batch.dropDuplicates(["msg_id"])), communities))
-        rows = classify(posts, label_calls).select("msg_id", "post_id", "msg_time", "text", "labels",
-                                                   "scores", "party")
+        rows = with_labels(posts, label_calls).select("msg_id", "post_id", "msg_time", "text", "labels",
+                                                      "scores", "party")
         append_unseen(rows, f"{out}/classified", ["msg_id"])
 
     def archive_sink(batch: DataFrame, batch_id: int) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -109,6 +110,19 @@ def test_term_count_stream_matches_trigger_simulation(spark, root):
     assert diff == 0
 
 
+def test_triggers_take_stored_label_calls_as_they_are(spark):
+    """The latest call of a message is picked once, before the stream starts, not again in every trigger. The post is made up."""
+    at = datetime(2026, 11, 3)
+    payload = '{"id": "p", "subreddit": "Votes", "title": "Alpha wins", "selftext": "", "created_utc": 1.0}'
+    terms = jobs.term_stream(
+        spark.createDataFrame([(1, payload, at, at)], "msg_id long, payload string, msg_time timestamp, landed_at timestamp"),
+        spark.createDataFrame([("votes", True)], "community string, subscribed boolean"),
+        spark.createDataFrame([(1, 1, ["Alpha"], [0.9], at)], "msg_id long, call_id long, labels array<string>, scores array<double>, scored_at timestamp"),
+        spark.createDataFrame([("alpha", "NNP")], "word string, tag string"), spark.createDataFrame([("the",)], "word string"))
+    assert {(row.word, row.party) for row in terms.collect()} == {("Alpha", "Alpha")}
+    assert "max_by" not in terms._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stream_scoring_scores_each_message_once(spark, root):
     from ballotlens.operators.models import offline_client
     from ballotlens.plans import models
