@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+import numpy as np
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.operators import terms as T
+from ballotlens.operators.topic_model import TopicModel, known_words, learn_topics, with_main_topic
 from ballotlens.plans import common
 from ballotlens.session import publish, work_dir
-from ballotlens.sources.tables import read_table
+from ballotlens.sources.tables import read_table, spread
 
 TOPICS = 10
 TOP_WORDS = 10
@@ -26,7 +25,7 @@ STARTS = 3
 MODEL = "post-topics"
 
 
-def fit_topics(posts: DataFrame, k: int = TOPICS, seed: int = 7) -> PipelineModel | None:
+def fit_topics(posts: DataFrame, k: int = TOPICS, seed: int = 7) -> TopicModel | None:
     """Learn ``k`` topics from posts with an array of ``words``; None if no word is fit to tell them apart.
 
     A post that uses a word several times counts once for it.
@@ -35,27 +34,25 @@ def fit_topics(posts: DataFrame, k: int = TOPICS, seed: int = 7) -> PipelineMode
     usable = posts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().where(F.col("count").between(MIN_POSTS, most))
     if usable.isEmpty():
         return None
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, minDF=MIN_POSTS, maxDF=most, binary=True).fit(posts)
-    counted = counter.transform(posts).select("features")
-    # A post has few words and is about one thing. Early steps are large, so that topics leave their random start.
-    fits = [LDA(k=k, seed=seed + start, maxIter=40, optimizer="online", subsamplingRate=0.5, learningOffset=10.0,
-                docConcentration=[0.1] * k, topicDistributionCol="mixture").fit(counted) for start in range(STARTS)]
-    return PipelineModel([counter, min(fits, key=lambda fit: fit.logPerplexity(counted))])
+    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, minDF=MIN_POSTS, maxDF=most, binary=True).fit(posts).vocabulary
+    places = known_words(spread(posts), vocabulary).persist()
+    try:
+        # A post has few words and is about one thing. Early steps are large, so that topics leave their random start.
+        return learn_topics(places, vocabulary, k, STARTS, steps=40, rate=0.5, offset=10.0, prior=0.1, seed=seed)
+    finally:
+        places.unpersist()
 
 
-def topic_words(model: PipelineModel, n: int = TOP_WORDS) -> DataFrame:
+def topic_words(model: TopicModel, n: int = TOP_WORDS) -> DataFrame:
     """Per topic, its ``n`` heaviest words, heaviest first."""
-    found = model.stages[1].describeTopics(n)
-    words = found.sparkSession.createDataFrame(list(enumerate(model.stages[0].vocabulary)), "place int, word string")
-    ranked = found.select("topic", F.posexplode("termIndices").alias("rank", "place")).join(words, "place")
-    return ranked.groupBy("topic").agg(F.transform(F.sort_array(F.collect_list(F.struct("rank", "word"))), lambda w: w["word"]).alias("words"))
+    heaviest = np.argsort(-model.weights, axis=1, kind="stable")[:, :n].tolist()
+    rows = [(topic, [model.vocabulary[place] for place in places]) for topic, places in enumerate(heaviest)]
+    return SparkSession.active().createDataFrame(rows, "topic int, words array<string>")
 
 
-def main_topics(model: PipelineModel, posts: DataFrame) -> DataFrame:
+def main_topics(model: TopicModel, posts: DataFrame) -> DataFrame:
     """Adds each post's main ``topic`` and the ``weight`` it has there; posts without a known word are left out."""
-    mixture = vector_to_array("mixture")
-    found = model.transform(posts).withColumn("_m", mixture).withColumn("weight", F.array_max("_m"))
-    return found.where(F.col("weight") > 0).select(*posts.columns, (F.array_position("_m", F.col("weight")) - 1).cast("int").alias("topic"), "weight")
+    return with_main_topic(model, posts)
 
 
 def discover_topics(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +68,7 @@ def discover_topics(spark: SparkSession, root: str) -> DataFrame:
     model = fit_topics(posts)
     if model is None:
         return spark.createDataFrame([], "party string, topic int, posts long, share double, words array<string>")
-    model.write().save(f"{out}/model")
-    model = PipelineModel.load(f"{out}/model")
+    model.save(spark, f"{out}/model")
     main_topics(model, posts).select("msg_id", "party", "topic", "weight").write.parquet(f"{out}/posts")
     publish(spark, root, MODEL, f"{out}/posts")
     counts = spark.read.parquet(f"{out}/posts").groupBy("party", "topic").agg(F.count("*").alias("posts"))
